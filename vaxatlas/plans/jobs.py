@@ -15,11 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from vaxatlas.constants import CUTOFF, EXPORT_K, REPORT_K
 from vaxatlas.functions import scalar as fx
 from vaxatlas.operators import aggregates, filters, ordering
-from vaxatlas.plans import datasets, quality, reports
+from vaxatlas.plans import datasets, quality, refresh, reports
 from vaxatlas.plans.datasets import Model
+from vaxatlas.schemas import FEED
+from vaxatlas.sources import catalog, delimited, feed_files, loads
 from vaxatlas.sources.export import export_csv as write_csv
+from vaxatlas.sources.export import read_export
 from vaxatlas.sources.storage import new_folder
-from vaxatlas.sources.tables import read_feed, read_population, read_survey
+from vaxatlas.sources.tables import read_feed, read_lines, read_population, read_survey
 
 
 def model(spark: SparkSession, folder: str, after: datetime.date = CUTOFF) -> Model:
@@ -184,9 +187,13 @@ def unsure_export(
 def all_county_reports(
     spark: SparkSession, folder: str, export_to: str | None = None
 ) -> DataFrame:
-    """The county report of every matched county, as one exportable table."""
+    """The county report of every matched county, written as one CSV export.
+
+    Writes to ``export_to`` (a fresh folder under the shared folder when not
+    given) and returns the rows written.
+    """
     rows = reports.all_county_reports(model(spark, folder).county_hesitancy)
-    return _maybe_export(spark, rows, export_to)
+    return _maybe_export(spark, rows, export_to or new_folder(spark, "county-reports"))
 
 
 def state_dashboard(spark: SparkSession, folder: str) -> DataFrame:
@@ -417,3 +424,112 @@ def round_whole(spark: SparkSession, folder: str) -> DataFrame:
         fx.round_whole("deaths_per_100000").alias("deaths_per_100000"),
         fx.round_whole("cases_per_100000").alias("cases_per_100000"),
     )
+
+
+# Loading, catalog and export jobs --------------------------------------------
+
+
+def _fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
+    """A new database and the folder its tables are written under."""
+    root = new_folder(spark, label)
+    database = f"vaxatlas_{root.rsplit('-', 1)[-1]}"
+    catalog.create_database(spark, database, f"{root}/{database}.db")
+    return database, root
+
+
+def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered feed line parsed by position, with its file and line."""
+    return delimited.scan_delimited(read_lines(spark, folder, "state_deaths_cases"), FEED)
+
+
+def _load(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    database, root = _fresh_database(spark, f"load-{name}")
+    lines = read_lines(spark, folder, name)
+    return loads.load_delivery(spark, lines, name, root, database)
+
+
+def load_population(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered population file into table county_pop."""
+    return _load(spark, folder, "county_pop")
+
+
+def load_hesitancy(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered survey file into table vaccine_hesitancy."""
+    return _load(spark, folder, "vaccine_hesitancy")
+
+
+def load_case_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every delivered feed file into table state_deaths_cases."""
+    return _load(spark, folder, "state_deaths_cases")
+
+
+def validate_input_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the three inputs and write their bad lines to a side table.
+
+    The loads keep every non-blank line; the side table explains which of
+    them lost information and why.
+    """
+    database, root = _fresh_database(spark, "validate")
+    deliveries = {name: read_lines(spark, folder, name) for name in loads.DELIVERIES}
+    for name, lines in deliveries.items():
+        loads.load_delivery(spark, lines, name, root, database)
+    problems = loads.validate_deliveries(deliveries)
+    return catalog.replace_table(spark, problems, "input_line_problems", root, database)
+
+
+def replace_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed as a named table twice; the second write replaces the first."""
+    database, root = _fresh_database(spark, "replace-table")
+    feed = read_feed(spark, folder)
+    catalog.replace_table(spark, feed, "state_deaths_cases", root, database)
+    return catalog.replace_table(spark, feed, "state_deaths_cases", root, database)
+
+
+def replace_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Define a view, redefine it, and read it through a view stacked on top."""
+    m = model(spark, folder)
+    name = f"population_view_{new_folder(spark, 'view').rsplit('-', 1)[-1]}"
+    catalog.replace_view(spark, name, m.state_population)
+    catalog.replace_view(spark, name, m.keyed_counties)
+    return catalog.replace_view(spark, f"{name}_on_top", f"SELECT * FROM `{name}`")
+
+
+def ensure_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Define a view, then ask for it again with another definition: it stays."""
+    m = model(spark, folder)
+    name = f"population_view_{new_folder(spark, 'view').rsplit('-', 1)[-1]}"
+    catalog.replace_view(spark, name, m.state_population)
+    return catalog.ensure_view(spark, name, m.keyed_counties)
+
+
+def export_csv(spark: SparkSession, folder: str, export_to: str | None = None) -> DataFrame:
+    """Export the outcomes report over an earlier export and read it back.
+
+    The folder first receives the state profile report, then the outcomes
+    report replaces it; the folder is read back with the outcomes schema.
+    """
+    m = model(spark, folder)
+    target = export_to or new_folder(spark, "export")
+    write_csv(spark, m.state_profile, target)
+    write_csv(spark, m.outcomes_vs_hesitancy, target)
+    return read_export(spark, target, m.outcomes_vs_hesitancy.schema)
+
+
+def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload the three delivered inputs and redefine the ten views."""
+    database, root = _fresh_database(spark, "refresh")
+    deliveries = {name: read_lines(spark, folder, name) for name in loads.DELIVERIES}
+    return refresh.refresh_model(spark, deliveries, root, database)
+
+
+def append_series_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the delivered feed files, then take a redelivery of all of them.
+
+    Each file's rows stay present exactly once: a reloaded file replaces its
+    earlier rows.
+    """
+    root = new_folder(spark, "feed-files")
+    lines = read_lines(spark, folder, "state_deaths_cases")
+    feed_files.load_feed_files(lines, root)
+    feed_files.load_feed_files(lines, root)
+    return feed_files.read_loaded_feed(spark, root)

@@ -22,6 +22,7 @@ unordered.
 from __future__ import annotations
 
 import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -205,34 +206,14 @@ def state_profile(rates: DataFrame, state_pop: DataFrame) -> DataFrame:
 
 
 class Model:
-    """The ten datasets over one set of inputs, built lazily and shared.
+    """The ten datasets over one set of inputs, each built on first use.
 
-    Each attribute is a DataFrame; datasets that feed several others are built
-    once, so a report that reads the feed through two branches scans it through
-    one plan fragment (Spark reuses the identical exchange).
+    Each attribute is a DataFrame built once and shared, so a report that
+    reads the feed through two branches uses one plan fragment for it (Spark
+    reuses the identical exchange).  Datasets a caller never touches are never
+    planned.
     """
 
-    def __init__(
-        self,
-        population: DataFrame,
-        survey: DataFrame,
-        feed: DataFrame,
-        after: datetime.date = CUTOFF,
-    ) -> None:
-        self.population = population
-        self.survey = survey
-        self.feed = feed
-        self.keyed_counties = keyed_counties(population)
-        self.county_hesitancy = county_hesitancy(self.keyed_counties, survey)
-        self.state_head_counts = state_head_counts(self.keyed_counties, survey)
-        self.state_rates = state_rates(self.state_head_counts)
-        self.state_counter_range = state_counter_range(feed, after)
-        self.state_population = state_population(population)
-        self.state_growth = state_growth(self.state_counter_range, self.state_population)
-        self.state_per_100k = state_per_100k(self.state_growth)
-        self.outcomes_vs_hesitancy = outcomes_vs_hesitancy(self.state_per_100k, self.state_rates)
-        self.state_profile = state_profile(self.state_rates, self.state_population)
-
     VIEWS = (
         "keyed_counties",
         "county_hesitancy",
@@ -246,6 +227,58 @@ class Model:
         "state_profile",
     )
 
+    def __init__(
+        self,
+        population: DataFrame,
+        survey: DataFrame,
+        feed: DataFrame,
+        after: datetime.date = CUTOFF,
+    ) -> None:
+        self.population = population
+        self.survey = survey
+        self.feed = feed
+        self.after = after
+
+    @cached_property
+    def keyed_counties(self) -> DataFrame:
+        return keyed_counties(self.population)
+
+    @cached_property
+    def county_hesitancy(self) -> DataFrame:
+        return county_hesitancy(self.keyed_counties, self.survey)
+
+    @cached_property
+    def state_head_counts(self) -> DataFrame:
+        return state_head_counts(self.keyed_counties, self.survey)
+
+    @cached_property
+    def state_rates(self) -> DataFrame:
+        return state_rates(self.state_head_counts)
+
+    @cached_property
+    def state_counter_range(self) -> DataFrame:
+        return state_counter_range(self.feed, self.after)
+
+    @cached_property
+    def state_population(self) -> DataFrame:
+        return state_population(self.population)
+
+    @cached_property
+    def state_growth(self) -> DataFrame:
+        return state_growth(self.state_counter_range, self.state_population)
+
+    @cached_property
+    def state_per_100k(self) -> DataFrame:
+        return state_per_100k(self.state_growth)
+
+    @cached_property
+    def outcomes_vs_hesitancy(self) -> DataFrame:
+        return outcomes_vs_hesitancy(self.state_per_100k, self.state_rates)
+
+    @cached_property
+    def state_profile(self) -> DataFrame:
+        return state_profile(self.state_rates, self.state_population)
+
     def views(self) -> dict[str, DataFrame]:
         """The ten datasets by view name, in dependency order."""
         return {name: getattr(self, name) for name in self.VIEWS}

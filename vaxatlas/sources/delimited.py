@@ -98,22 +98,22 @@ def scan_delimited(
     return fields.select(*[F.col(k) for k in keep], *parsed)
 
 
-def line_problem(fields: Column, schema: T.StructType) -> Column:
-    """Why a positional load of the line loses information, or NULL if it does not.
+def bad_value(fields: Column, schema: T.StructType) -> Column:
+    """True when a non-empty, non-marker field breaks its column's rule.
 
-    ``field_count`` when the line's field count differs from the schema width,
-    otherwise ``bad_value`` when a non-empty, non-marker field breaks its
-    column's rule and would load as NULL.
+    One pass over the field array (``transform`` with the field's position),
+    so the line is split once however many columns are checked.
     """
-    bad = F.lit(False)
-    for i, f in enumerate(schema.fields):
-        if _rule(f.dataType) is None:
-            continue
-        raw = F.try_element_at(fields, F.lit(i + 1))
-        bad = bad | (is_present(raw) & typed_field(raw, f.dataType).isNull())
-    return F.when(F.size(fields) != F.lit(len(schema.fields)), F.lit("field_count")).when(
-        bad, F.lit("bad_value")
-    )
+    checked = [(i, f.dataType) for i, f in enumerate(schema.fields) if _rule(f.dataType)]
+
+    def field_is_bad(raw: Column, position: Column) -> Column:
+        verdict = None
+        for i, dtype in checked:
+            bad = is_present(raw) & typed_field(raw, dtype).isNull()
+            verdict = F.when(position == i, bad) if verdict is None else verdict.when(position == i, bad)
+        return verdict.otherwise(F.lit(False)) if verdict is not None else F.lit(False)
+
+    return F.array_contains(F.transform(fields, field_is_bad), True)
 
 
 def validate_lines(
@@ -125,14 +125,30 @@ def validate_lines(
 ) -> DataFrame:
     """Every non-blank line whose positional load loses information, with why.
 
-    Columns: source, file_name, line_no, line, reason.
+    ``field_count`` when the line's field count differs from the schema width,
+    otherwise ``bad_value`` when a non-empty, non-marker field breaks its
+    column's rule and would load as NULL.  Columns: source, file_name,
+    line_no, line, reason.
+
+    Lines are kept by a plain boolean test and only then labelled, which keeps
+    the filter that Spark pushes toward the scan a simple disjunction.
     """
+    width = len(schema.fields)
     fields = non_blank(lines, line).withColumn(_FIELDS, split_fields(F.col(line), sep))
-    checked = fields.select(
-        F.lit(source).alias("source"),
+    flagged = fields.select(
         "file_name",
         "line_no",
         F.col(line).alias("line"),
-        line_problem(F.col(_FIELDS), schema).alias("reason"),
+        F.size(_FIELDS).alias("_count"),
+        bad_value(F.col(_FIELDS), schema).alias("_bad"),
+    )
+    bad = flagged.where((F.col("_count") != F.lit(width)) | F.col("_bad"))
+    return bad.select(
+        F.lit(source).alias("source"),
+        "file_name",
+        "line_no",
+        "line",
+        F.when(F.col("_count") != F.lit(width), F.lit("field_count"))
+        .otherwise(F.lit("bad_value"))
+        .alias("reason"),
     )
-    return checked.where(F.col("reason").isNotNull())

@@ -144,26 +144,37 @@ def join_range_population(counter_range: DataFrame, state_pop: DataFrame) -> Dat
     )
 
 
-def state_growth(counter_range: DataFrame, state_pop: DataFrame) -> DataFrame:
-    """Growth after the cutoff (maximum minus minimum) beside the population."""
+def state_growth(
+    counter_range: DataFrame, state_pop: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
+    """Growth after the cutoff (maximum minus minimum) beside the population.
+
+    ``carry`` names range columns to pass through unchanged.
+    """
     return join_range_population(counter_range, state_pop).select(
         "state",
         difference("deaths_max", "deaths_min").alias("deaths_since"),
         difference("cases_max", "cases_min").alias("cases_since"),
         "population_estimate",
+        *carry,
     )
 
 
-def state_per_100k(growth: DataFrame, base: int = PER_CAPITA_BASE) -> DataFrame:
+def state_per_100k(
+    growth: DataFrame, base: int = PER_CAPITA_BASE, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Growth per ``base`` residents, unrounded; NULL for a 0 or NULL population."""
     return growth.select(
         "state",
         per_capita("deaths_since", "population_estimate", base).alias("deaths_per_100000"),
         per_capita("cases_since", "population_estimate", base).alias("cases_per_100000"),
+        *carry,
     )
 
 
-def join_outcomes_rates(per_100k: DataFrame, rates: DataFrame) -> DataFrame:
+def join_outcomes_rates(
+    per_100k: DataFrame, rates: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Per-capita outcomes beside the state's hesitancy fractions, unrounded."""
     return per_100k.join(rates, "state", "inner").select(
         "state",
@@ -171,20 +182,24 @@ def join_outcomes_rates(per_100k: DataFrame, rates: DataFrame) -> DataFrame:
         "cases_per_100000",
         "percent_hesitant_unsure",
         "percent_strong_hesitant",
+        *carry,
     )
 
 
-def outcomes_vs_hesitancy(per_100k: DataFrame, rates: DataFrame) -> DataFrame:
+def outcomes_vs_hesitancy(
+    per_100k: DataFrame, rates: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Hesitancy percentages (1 decimal) beside outcomes per 100,000 (whole).
 
     Rounding happens only here, after every aggregation.
     """
-    return join_outcomes_rates(per_100k, rates).select(
+    return join_outcomes_rates(per_100k, rates, carry).select(
         "state",
         to_percent("percent_hesitant_unsure").alias("percent_hesitant_unsure"),
         to_percent("percent_strong_hesitant").alias("percent_strong_hesitant"),
         round_whole("cases_per_100000").alias("cases_per_100000"),
         round_whole("deaths_per_100000").alias("deaths_per_100000"),
+        *carry,
     )
 
 

@@ -199,7 +199,7 @@ def all_county_reports(
 def state_dashboard(spark: SparkSession, folder: str) -> DataFrame:
     """Hesitancy, per-capita growth and highest totals per reported state."""
     m = model(spark, folder)
-    return reports.state_dashboard(m.outcomes_vs_hesitancy, m.state_counter_range)
+    return reports.state_dashboard(m.state_counter_range, m.state_population, m.state_rates)
 
 
 # Data-quality reports -------------------------------------------------------

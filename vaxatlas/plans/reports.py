@@ -16,6 +16,7 @@ from vaxatlas.constants import EXPORT_K, REPORT_K
 from vaxatlas.functions.scalar import to_percent, to_whole_percent
 from vaxatlas.operators.filters import filter_by_key
 from vaxatlas.operators.ordering import ranked
+from vaxatlas.plans import datasets
 
 # The two hesitancy measures a ranking can order by, with their report column.
 RANK_MEASURES = {
@@ -87,19 +88,23 @@ def unsure_export_rows(
     return hesitancy_ranking(outcomes, "unsure", direction, k)
 
 
-def state_dashboard(outcomes: DataFrame, counter_range: DataFrame) -> DataFrame:
-    """Every figure the state reports show, one row per matching state pair."""
-    totals = counter_range.select(
-        "state",
-        F.col("cases_max").alias("total_cases"),
-        F.col("deaths_max").alias("total_deaths"),
-    )
-    return outcomes.join(totals, "state", "inner").select(
+def state_dashboard(counter_range: DataFrame, state_pop: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every figure the state reports show, one row per matching state pair.
+
+    The outcomes report joined to the counter range on state.  The range is
+    unique per state, so that join only adds the highest totals; they are
+    carried through the outcomes plan instead, which reads the feed once.
+    """
+    totals = ("cases_max", "deaths_max")
+    growth = datasets.state_growth(counter_range, state_pop, carry=totals)
+    per_100k = datasets.state_per_100k(growth, carry=totals)
+    outcomes = datasets.outcomes_vs_hesitancy(per_100k, rates, carry=totals)
+    return outcomes.select(
         "state",
         "percent_hesitant_unsure",
         "percent_strong_hesitant",
         "cases_per_100000",
         "deaths_per_100000",
-        "total_cases",
-        "total_deaths",
+        F.col("cases_max").alias("total_cases"),
+        F.col("deaths_max").alias("total_deaths"),
     )

@@ -1,6 +1,6 @@
-"""Every job against its reference SQL, run by DuckDB over the same tables.
+"""Every job against SQL that states its expected result, run by DuckDB.
 
-The reference SQL of a query lives beside the jobs (``vaxatlas/plans/sql``).
+The expected-result SQL of a query lives beside the jobs (``vaxatlas/plans/sql``).
 Rows are compared as multisets; doubles within a relative 1e-9, because sums
 of doubles depend on the order the engines add them in.  Dates are compared as
 text, since positional parsing can yield years Python's ``datetime`` cannot
@@ -89,7 +89,7 @@ def _duck_rows(folder: str, sql: str):
 
 @pytest.mark.parametrize("dataset", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, data_root, dataset, name):
+def test_job_matches_expected_sql(spark, data_root, dataset, name):
     folder = str(data_root / dataset)
     df = getattr(jobs, name)(spark, folder)
     want, columns = _duck_rows(folder, (SQL_DIR / f"{name}.sql").read_text())

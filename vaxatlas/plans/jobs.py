@@ -533,3 +533,13 @@ def append_series_file(spark: SparkSession, folder: str) -> DataFrame:
     feed_files.load_feed_files(lines, root)
     feed_files.load_feed_files(lines, root)
     return feed_files.read_loaded_feed(spark, root)
+
+
+def submission_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late submissions arrive, per reported state name."""
+    return quality.submission_lateness(read_feed(spark, folder))
+
+
+def counter_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """How far re-sent submissions revise a day's counters, per reported state name."""
+    return quality.counter_revisions(read_feed(spark, folder))

@@ -58,3 +58,49 @@ def repeated_county_keys(keyed: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def submission_lateness(feed: DataFrame) -> DataFrame:
+    """How late each reported state name's submissions arrive.
+
+    The lag of a submission is ``created_at - submission_date`` in days.
+    Per name: all submissions, those with both dates, those that arrived the
+    same day, the next day or later, those dated before the day they describe
+    (a data error), and the longest lag.
+    """
+    lag = F.datediff("created_at", "submission_date")
+    return feed.groupBy(F.col("state_name").alias("state")).agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count(lag).alias("dated"),
+        F.count(F.when(lag == 0, 1)).alias("same_day"),
+        F.count(F.when(lag == 1, 1)).alias("next_day"),
+        F.count(F.when(lag > 1, 1)).alias("later"),
+        F.count(F.when(lag < 0, 1)).alias("early"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+def counter_revisions(feed: DataFrame) -> DataFrame:
+    """How far re-sent submissions revise the counters of the same day.
+
+    A state-day is every submission of one reported name for one dated day.
+    Its spread is the highest minus the lowest reported counter.  Per name:
+    dated days, days whose case or death counters were revised (spread above
+    0), and the largest case and death spreads.  Two partial aggregations;
+    neither gathers a state's rows in one place.
+    """
+    days = (
+        feed.where(F.col("submission_date").isNotNull())
+        .groupBy("state_name", "submission_date")
+        .agg(
+            difference(F.max("tot_cases"), F.min("tot_cases")).alias("case_spread"),
+            difference(F.max("tot_death"), F.min("tot_death")).alias("death_spread"),
+        )
+    )
+    revised = (F.col("case_spread") > 0) | (F.col("death_spread") > 0)
+    return days.groupBy(F.col("state_name").alias("state")).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.count(F.when(revised, 1)).alias("revised_days"),
+        F.max("case_spread").alias("max_case_revision"),
+        F.max("death_spread").alias("max_death_revision"),
+    )

@@ -105,3 +105,15 @@ def test_unsure_export_returns_the_rows_written(spark, small):
     rows = jobs.unsure_export(spark, small, export_to=target)
     back = read_export(spark, target, rows.schema)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, rows.collect()), key=repr)
+
+
+def test_partitioned_and_clustered_tables_replace_whole(spark, scratch):
+    db = _db(spark, scratch)
+    a = spark.range(6).select(F.col("id"), (F.col("id") % 2).alias("part"), (-F.col("id")).alias("k"))
+    t = catalog.replace_table(spark, a, "p", scratch, db, partition_by=("part",), cluster_by=("k",))
+    assert t.columns == ["id", "part", "k"]
+    assert sorted(tuple(r) for r in t.collect()) == sorted(tuple(r) for r in a.collect())
+    b = a.where(F.col("id") < 3)
+    t = catalog.replace_table(spark, b, "p", scratch, db, partition_by=("part",))
+    assert sorted(tuple(r) for r in t.collect()) == sorted(tuple(r) for r in b.collect())
+    assert spark.table(f"{db}.p").where(F.col("part") == 1).count() == 1

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,14 +32,29 @@ def create_database(spark: SparkSession, database: str, location: str) -> str:
     return database
 
 
-def stage_table(df: DataFrame, root: str, name: str) -> str:
+def stage_table(
+    df: DataFrame,
+    root: str,
+    name: str,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+) -> str:
     """Write ``df`` as Parquet into a new version folder of table ``name``.
 
+    ``partition_by`` lays the files out in one folder per value, so filters
+    on those columns skip whole folders.  ``cluster_by`` sorts rows within
+    each written file (a local sort, no shuffle), so Parquet row-group
+    statistics let range filters on those columns skip row groups.
     Returns the folder; the table itself is unchanged until ``commit_table``.
     """
     version = f"{root.rstrip('/')}/{name}/v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     record_created(version)
-    df.write.mode("errorifexists").parquet(version)
+    if cluster_by:
+        df = df.sortWithinPartitions(*partition_by, *cluster_by)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(version)
     return version
 
 
@@ -48,14 +64,32 @@ def commit_table(
     version: str,
     schema=None,
     database: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Point table ``name`` at a committed version folder and return the table."""
+    """Point table ``name`` at a committed version folder and return the table.
+
+    A partitioned table is created over the folder and its partitions are
+    discovered from it (``MSCK REPAIR TABLE``); such a table is re-created on
+    each commit, since a location change would not bring its partitions.
+    """
     qualified = _quoted(name, database)
-    if spark.catalog.tableExists(f"{database}.{name}" if database else name):
+    exists = spark.catalog.tableExists(f"{database}.{name}" if database else name)
+    if exists and not partition_by:
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
         spark.catalog.refreshTable(qualified)
-    else:
+        return spark.table(qualified)
+    if exists:
+        spark.sql(f"DROP TABLE {qualified}")
+    if not partition_by:
         spark.catalog.createTable(qualified, path=version, source="parquet", schema=schema)
+    else:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        parts = ", ".join(f"`{c}`" for c in partition_by)
+        spark.sql(
+            f"CREATE TABLE {qualified} ({columns}) USING parquet "
+            f"PARTITIONED BY ({parts}) LOCATION '{version}'"
+        )
+        spark.sql(f"MSCK REPAIR TABLE {qualified}")
     return spark.table(qualified)
 
 
@@ -65,10 +99,17 @@ def replace_table(
     name: str,
     root: str,
     database: str | None = None,
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Write ``df`` as table ``name``, replacing (never appending to) its rows."""
-    version = stage_table(df, root, name)
-    return commit_table(spark, name, version, df.schema, database)
+    """Write ``df`` as table ``name``, replacing (never appending to) its rows.
+
+    The table keeps ``df``'s column order; see ``stage_table`` for the layout
+    options.
+    """
+    version = stage_table(df, root, name, partition_by, cluster_by)
+    table = commit_table(spark, name, version, df.schema, database, partition_by)
+    return table.select(*df.columns)
 
 
 def replace_view(spark: SparkSession, name: str, definition: DataFrame | str) -> DataFrame:

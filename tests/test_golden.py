@@ -239,3 +239,9 @@ def test_repeated_survey_key_counts_twice(spark):
     alder = m.state_head_counts.where(F.col("state") == "Alder").collect()
     assert [tuple(r) for r in alder] == [("Alder", 5000, 875.0, 437.5)]
     assert m.county_hesitancy.where(F.col("fips") == "01001").count() == 2
+
+
+def test_reports_print_with_show(model, capsys):
+    reports.state_report(model.state_profile, "Cedar").show()
+    printed = capsys.readouterr().out
+    assert "state_population_estimate" in printed and "Cedar" in printed and "13.0" in printed

@@ -543,3 +543,8 @@ def submission_lateness(spark: SparkSession, folder: str) -> DataFrame:
 def counter_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How far re-sent submissions revise a day's counters, per reported state name."""
     return quality.counter_revisions(read_feed(spark, folder))
+
+
+def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Growth of cases and deaths per reported state name and month after the cutoff."""
+    return reports.monthly_growth(read_feed(spark, folder))

@@ -9,12 +9,14 @@ Lookup values are bound as literals, never spliced into SQL text.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaxatlas.constants import EXPORT_K, REPORT_K
-from vaxatlas.functions.scalar import to_percent, to_whole_percent
-from vaxatlas.operators.filters import filter_by_key
+from vaxatlas.constants import CUTOFF, EXPORT_K, REPORT_K
+from vaxatlas.functions.scalar import difference, to_percent, to_whole_percent
+from vaxatlas.operators.filters import filter_after_date, filter_by_key
 from vaxatlas.operators.ordering import ranked
 from vaxatlas.plans import datasets
 
@@ -108,3 +110,20 @@ def state_dashboard(counter_range: DataFrame, state_pop: DataFrame, rates: DataF
         F.col("cases_max").alias("total_cases"),
         F.col("deaths_max").alias("total_deaths"),
     )
+
+
+def monthly_growth(feed: DataFrame, after: datetime.date = CUTOFF) -> DataFrame:
+    """Growth of cases and deaths per reported state name and calendar month.
+
+    Over submissions after ``after``, grouped by name and the month of the
+    day they describe: the highest minus the lowest counter, the same measure
+    ``state_counter_range`` takes over the whole period, so the months show
+    when a state's outcomes rose.
+    """
+    rows = filter_after_date(feed, "submission_date", after)
+    month = F.trunc("submission_date", "month").alias("month")
+    return rows.groupBy(F.col("state_name").alias("state"), month).agg(
+        difference(F.max("tot_cases"), F.min("tot_cases")).alias("cases_growth"),
+        difference(F.max("tot_death"), F.min("tot_death")).alias("deaths_growth"),
+        F.count(F.lit(1)).alias("submissions"),
+    )

@@ -182,3 +182,36 @@ TOKENS = st.sampled_from(
 @given(st.lists(st.lists(TOKENS, min_size=0, max_size=9).map(",".join), min_size=1, max_size=30))
 def test_random_feed_lines(spark, lines):
     check(spark, lines, FEED)
+
+
+def test_malformed_lines_have_known_results(spark):
+    schema = T.StructType(
+        [
+            T.StructField("k", T.StringType()),
+            T.StructField("s", T.StringType()),
+            T.StructField("n", T.IntegerType()),
+            T.StructField("d", T.DateType()),
+        ]
+    )
+    lines = [
+        "k,s,n,d",
+        '01,"x,y",3,2020-01-02',
+        "02,,4,01/02/2020",
+        "03,\\N,12.7,2020-1-2",
+        "04,short",
+        "05,long,5,2020-01-02,extra",
+        "",
+        "06,sp, 7,2020-01-02 10:00:00",
+        "07,big,99999999999,2020",
+    ]
+    got, _ = spark_parse(spark, lines, schema)
+    assert got == {
+        1: ("k", "s", None, None),
+        2: ("01", '"x', None, None),
+        3: ("02", None, 4, None),
+        4: ("03", None, None, "2020-01-02"),
+        5: ("04", "short", None, None),
+        6: ("05", "long", 5, "2020-01-02"),
+        8: ("06", "sp", None, "2020-01-02"),
+        9: ("07", "big", None, "2020-01-01"),
+    }

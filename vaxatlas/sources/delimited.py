@@ -109,9 +109,11 @@ def bad_value(fields: Column, schema: T.StructType) -> Column:
     def field_is_bad(raw: Column, position: Column) -> Column:
         verdict = None
         for i, dtype in checked:
-            bad = is_present(raw) & typed_field(raw, dtype).isNull()
+            bad = ~raw.rlike(_rule(dtype)) | raw.try_cast(dtype).isNull()
             verdict = F.when(position == i, bad) if verdict is None else verdict.when(position == i, bad)
-        return verdict.otherwise(F.lit(False)) if verdict is not None else F.lit(False)
+        if verdict is None:
+            return F.lit(False)
+        return is_present(raw) & verdict.otherwise(F.lit(False))
 
     return F.array_contains(F.transform(fields, field_is_bad), True)
 

@@ -21,7 +21,8 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 KEYS = st.sampled_from(["01001", "01003", "02001", None])
 STATES = st.sampled_from(["Alder", "Birch", None])
 WEIGHTS = st.one_of(st.none(), st.integers(min_value=0, max_value=5000))
-RATES = st.one_of(st.none(), st.integers(min_value=0, max_value=1024).map(lambda n: n / 1024))
+FRACTIONS = st.integers(min_value=0, max_value=1024).map(lambda n: n / 1024)
+RATES = st.one_of(st.none(), FRACTIONS)
 
 
 def close(a, b):
@@ -70,7 +71,7 @@ def test_matched_rollup_equals_pairwise_sums(spark, left, right):
 
 
 @SETTINGS
-@given(st.lists(st.tuples(STATES, st.integers(1, 10_000), RATES.filter(lambda r: r is not None)), min_size=1, max_size=30))
+@given(st.lists(st.tuples(STATES, st.integers(1, 10_000), FRACTIONS), min_size=1, max_size=30))
 def test_weighted_rate_lies_between_extremes(spark, rows):
     df = spark.createDataFrame(rows, "state string, w int, r double")
     for row in weighted_rate(df, "state", "r", "w").collect():

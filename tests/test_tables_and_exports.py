@@ -117,3 +117,12 @@ def test_partitioned_and_clustered_tables_replace_whole(spark, scratch):
     t = catalog.replace_table(spark, b, "p", scratch, db, partition_by=("part",))
     assert sorted(tuple(r) for r in t.collect()) == sorted(tuple(r) for r in b.collect())
     assert spark.table(f"{db}.p").where(F.col("part") == 1).count() == 1
+
+
+def test_only_folders_made_here_count_as_ours(spark):
+    from vaxatlas.sources.storage import created_here
+
+    made = new_folder(spark, "owned")
+    assert created_here(made) and created_here(f"{made}/part") and created_here(f"file://{made}")
+    assert not created_here(made + "x")
+    assert not created_here("/tmp")

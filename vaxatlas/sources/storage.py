@@ -22,8 +22,12 @@ _CREATED: set[str] = set()
 
 
 def _norm(path: str) -> str:
+    """Compare local paths with or without a ``file:`` scheme alike."""
     path = path.rstrip("/")
-    return path[len("file:") :] if path.startswith("file:") and not path.startswith("file://") else path
+    for scheme in ("file://", "file:"):
+        if path.startswith(scheme):
+            return path[len(scheme) :]
+    return path
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -12,7 +12,9 @@ It is derived without gathering any file in one place:
 4. ``line_no = lines before the block + (id - first id of the block) + 1``.
 
 The per-block table has one row per block (file size / split size), so it is
-tiny next to the lines, and the join back to the lines broadcasts it.
+tiny next to the lines; adaptive execution measures it and broadcasts it for
+the join back to the lines.  The files are read twice (to count, then to
+number), and must not change between the two reads.
 """
 
 from __future__ import annotations

@@ -23,18 +23,22 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
-def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of the text files under ``path``, numbered within its file.
-
-    Blank lines are kept (as empty strings) so that numbering matches the
-    file; the parsers skip them.  Line breaks are ``\\n`` or ``\\r\\n``.
-    """
-    raw = spark.read.text(path).select(
+def text_lines(text: DataFrame) -> DataFrame:
+    """A text-source DataFrame (batch or stream) as file name, block offset and line."""
+    return text.select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
+
+
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Add each line's 1-based number within its file to ``text_lines`` output.
+
+    ``lines`` must be a batch DataFrame read straight from the files (ids are
+    assigned in the order the reader returns the lines).
+    """
+    raw = lines.withColumn("_id", F.monotonically_increasing_id())
     blocks = raw.groupBy("file_name", "_block").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
@@ -53,3 +57,12 @@ def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
         (F.col("_before") + (F.col("_id") - F.col("_first")) + F.lit(1)).alias("line_no"),
         "line",
     )
+
+
+def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of the text files under ``path``, numbered within its file.
+
+    Blank lines are kept (as empty strings) so that numbering matches the
+    file; the parsers skip them.  Line breaks are ``\\n`` or ``\\r\\n``.
+    """
+    return number_lines(text_lines(spark.read.text(path)))

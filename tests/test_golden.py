@@ -245,3 +245,19 @@ def test_reports_print_with_show(model, capsys):
     reports.state_report(model.state_profile, "Cedar").show()
     printed = capsys.readouterr().out
     assert "state_population_estimate" in printed and "Cedar" in printed and "13.0" in printed
+
+
+def test_correlation_matches_numpy(model):
+    import numpy as np
+
+    row = reports.hesitancy_outcome_correlation(model.state_per_100k, model.state_rates).collect()[0]
+    # Alder, Birch and Cedar have every measure; Dune's are NULL.
+    unsure = np.array([0.15625, 0.15625, 0.25])
+    strong = np.array([0.078125, 0.09375, 0.125])
+    cases = np.array([10000.0, 7500.0, 0.0])
+    deaths = np.array([300.0, 12.5, 0.0])
+    assert row.states == 3
+    assert row.unsure_cases == pytest.approx(np.corrcoef(unsure, cases)[0, 1])
+    assert row.unsure_deaths == pytest.approx(np.corrcoef(unsure, deaths)[0, 1])
+    assert row.strong_cases == pytest.approx(np.corrcoef(strong, cases)[0, 1])
+    assert row.strong_deaths == pytest.approx(np.corrcoef(strong, deaths)[0, 1])

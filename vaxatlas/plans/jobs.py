@@ -548,3 +548,9 @@ def counter_revisions(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Growth of cases and deaths per reported state name and month after the cutoff."""
     return reports.monthly_growth(read_feed(spark, folder))
+
+
+def hesitancy_outcome_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Across states, how hesitancy correlates with cases and deaths per 100,000."""
+    m = model(spark, folder)
+    return reports.hesitancy_outcome_correlation(m.state_per_100k, m.state_rates)

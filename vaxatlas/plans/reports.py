@@ -127,3 +127,24 @@ def monthly_growth(feed: DataFrame, after: datetime.date = CUTOFF) -> DataFrame:
         difference(F.max("tot_death"), F.min("tot_death")).alias("deaths_growth"),
         F.count(F.lit(1)).alias("submissions"),
     )
+
+
+def hesitancy_outcome_correlation(per_100k: DataFrame, rates: DataFrame) -> DataFrame:
+    """Across states, the Pearson correlation of hesitancy with outcomes.
+
+    One row: the number of states with every measure present, and the
+    correlation of the unrounded hesitant-or-unsure and strongly hesitant
+    fractions with cases and deaths per 100,000 since the cutoff.  A state
+    missing any measure is left out of every correlation, so all four use
+    the same states.  NULL when fewer than two states remain or a measure
+    does not vary.
+    """
+    measures = ["percent_hesitant_unsure", "percent_strong_hesitant", "cases_per_100000", "deaths_per_100000"]
+    joined = datasets.join_outcomes_rates(per_100k, rates).dropna(subset=measures)
+    return joined.agg(
+        F.count(F.lit(1)).alias("states"),
+        F.corr("percent_hesitant_unsure", "cases_per_100000").alias("unsure_cases"),
+        F.corr("percent_hesitant_unsure", "deaths_per_100000").alias("unsure_deaths"),
+        F.corr("percent_strong_hesitant", "cases_per_100000").alias("strong_cases"),
+        F.corr("percent_strong_hesitant", "deaths_per_100000").alias("strong_deaths"),
+    )

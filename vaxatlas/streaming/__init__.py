@@ -1,0 +1 @@
+"""Structured Streaming jobs over the case and death feed."""

@@ -126,3 +126,15 @@ def test_only_folders_made_here_count_as_ours(spark):
     assert created_here(made) and created_here(f"{made}/part") and created_here(f"file://{made}")
     assert not created_here(made + "x")
     assert not created_here("/tmp")
+
+
+def test_stored_views_over_saved_tables(spark, scratch):
+    db = _db(spark, scratch)
+    catalog.replace_table(spark, spark.range(5), "t", scratch, db)
+    catalog.replace_view(spark, "small", f"SELECT id FROM {db}.t WHERE id < 2", database=db)
+    assert sorted(r.id for r in spark.table(f"{db}.small").collect()) == [0, 1]
+    catalog.replace_view(spark, "small", f"SELECT id FROM {db}.t WHERE id < 3", database=db)
+    kept = catalog.ensure_view(spark, "small", f"SELECT id FROM {db}.t", database=db)
+    assert sorted(r.id for r in kept.collect()) == [0, 1, 2]
+    catalog.replace_table(spark, spark.range(1), "t", scratch, db)
+    assert [r.id for r in spark.table(f"{db}.small").collect()] == [0]

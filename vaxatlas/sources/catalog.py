@@ -112,12 +112,25 @@ def replace_table(
     return table.select(*df.columns)
 
 
-def replace_view(spark: SparkSession, name: str, definition: DataFrame | str) -> DataFrame:
+def replace_view(
+    spark: SparkSession,
+    name: str,
+    definition: DataFrame | str,
+    database: str | None = None,
+) -> DataFrame:
     """Define view ``name`` from a DataFrame or a SQL query, replacing any earlier one.
 
-    A SQL definition is resolved each time the view is read, so views defined
-    by SQL on top of this name see its latest definition.
+    Without ``database`` the view lives in the session; a SQL definition is
+    resolved each time the view is read, so views defined by SQL on top of
+    this name see its latest definition.  With ``database`` the view is stored
+    in the catalog (``CREATE OR REPLACE VIEW``); its SQL may read only saved
+    tables and other stored views.
     """
+    if database is not None:
+        if not isinstance(definition, str):
+            raise TypeError("a stored view needs a SQL definition")
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(name, database)} AS {definition}")
+        return spark.table(_quoted(name, database))
     if isinstance(definition, str):
         spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {definition}")
     else:
@@ -125,8 +138,18 @@ def replace_view(spark: SparkSession, name: str, definition: DataFrame | str) ->
     return spark.table(name)
 
 
-def ensure_view(spark: SparkSession, name: str, definition: DataFrame | str) -> DataFrame:
+def ensure_view(
+    spark: SparkSession,
+    name: str,
+    definition: DataFrame | str,
+    database: str | None = None,
+) -> DataFrame:
     """Define view ``name`` only when no table or view of that name exists."""
+    if database is not None:
+        if not isinstance(definition, str):
+            raise TypeError("a stored view needs a SQL definition")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {_quoted(name, database)} AS {definition}")
+        return spark.table(_quoted(name, database))
     if not spark.catalog.tableExists(name):
         replace_view(spark, name, definition)
     return spark.table(name)

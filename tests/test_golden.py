@@ -261,3 +261,15 @@ def test_correlation_matches_numpy(model):
     assert row.unsure_deaths == pytest.approx(np.corrcoef(unsure, deaths)[0, 1])
     assert row.strong_cases == pytest.approx(np.corrcoef(strong, cases)[0, 1])
     assert row.strong_deaths == pytest.approx(np.corrcoef(strong, deaths)[0, 1])
+
+
+def test_latest_totals_differ_from_maxima_after_a_downward_revision(spark):
+    import datetime
+
+    feed = typed(spark, FEED_LINES, FEED)
+    got = {r.state: tuple(r)[1:] for r in reports.latest_state_totals(feed).collect()}
+    d = datetime.date
+    assert got["Birch"] == (d(2021, 11, 1), 2400, 41, 2600, 41)
+    assert got["Alder"] == (d(2021, 11, 1), 1500, 25, 1500, 25)
+    assert got["Ember"] == (d(2021, 6, 1), 50, 1, None, None)
+    assert got["Fjord"] == (d(2022, 1, 15), 9, 1, 9, 1)

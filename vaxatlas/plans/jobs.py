@@ -554,3 +554,8 @@ def hesitancy_outcome_correlation(spark: SparkSession, folder: str) -> DataFrame
     """Across states, how hesitancy correlates with cases and deaths per 100,000."""
     m = model(spark, folder)
     return reports.hesitancy_outcome_correlation(m.state_per_100k, m.state_rates)
+
+
+def latest_state_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest reported counters per state name beside the after-cutoff maxima."""
+    return reports.latest_state_totals(read_feed(spark, folder))

@@ -148,3 +148,32 @@ def hesitancy_outcome_correlation(per_100k: DataFrame, rates: DataFrame) -> Data
         F.corr("percent_strong_hesitant", "cases_per_100000").alias("strong_cases"),
         F.corr("percent_strong_hesitant", "deaths_per_100000").alias("strong_deaths"),
     )
+
+
+def latest_state_totals(feed: DataFrame, after: datetime.date = CUTOFF) -> DataFrame:
+    """Per reported state name: the latest reported counters beside the maxima.
+
+    The latest counters are those of the most recent day any submission
+    describes, as reported by the last submission to arrive for that day
+    (``created_at``; among submissions of the same arrival day the higher
+    counters).  The totals report shows maxima after ``after`` instead; the
+    two differ where a later submission revised the counters downward.  One
+    aggregation pass, partial in every map task.
+    """
+    dated = F.col("submission_date").isNotNull()
+    order = F.when(dated, F.struct("submission_date", "created_at", "tot_cases", "tot_death"))
+    latest = F.max_by(F.struct("submission_date", "tot_cases", "tot_death"), order)
+    recent = F.col("submission_date") > F.lit(after)
+    rows = feed.groupBy(F.col("state_name").alias("state")).agg(
+        latest.alias("_latest"),
+        F.max(F.when(recent, F.col("tot_cases"))).alias("total_cases"),
+        F.max(F.when(recent, F.col("tot_death"))).alias("total_deaths"),
+    )
+    return rows.where(F.col("_latest").isNotNull()).select(
+        "state",
+        F.col("_latest.submission_date").alias("latest_day"),
+        F.col("_latest.tot_cases").alias("latest_cases"),
+        F.col("_latest.tot_death").alias("latest_deaths"),
+        "total_cases",
+        "total_deaths",
+    )

@@ -273,3 +273,15 @@ def test_latest_totals_differ_from_maxima_after_a_downward_revision(spark):
     assert got["Alder"] == (d(2021, 11, 1), 1500, 25, 1500, 25)
     assert got["Ember"] == (d(2021, 6, 1), 50, 1, None, None)
     assert got["Fjord"] == (d(2022, 1, 15), 9, 1, 9, 1)
+
+
+def test_project_rename_ignores_case_even_in_case_sensitive_sessions(spark, model):
+    from vaxatlas.operators.filters import project_rename
+
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        renamed = project_rename(model.population, {"STNAME": "state_name", "popestimate2020": "population"})
+        assert renamed.columns == ["state_name", "population"]
+        assert renamed.count() == 14
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", "false")

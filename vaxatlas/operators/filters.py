@@ -42,7 +42,13 @@ def filter_after_date(
 def project_rename(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Select columns and rename them: ``{source: target}``, in mapping order.
 
-    Source names resolve case-insensitively under Spark's default analyzer
-    setting, so ``STNAME`` and ``stname`` name the same column.
+    Source names match case-insensitively whatever the session's analyzer
+    setting, so ``STNAME`` and ``stname`` name the same column; an exact
+    match wins when two columns differ only in case.
     """
-    return df.select([F.col(src).alias(dst) for src, dst in names.items()])
+    folded = {c.lower(): c for c in df.columns}
+
+    def resolve(name: str) -> str:
+        return name if name in df.columns else folded.get(name.lower(), name)
+
+    return df.select([F.col(f"`{resolve(src)}`").alias(dst) for src, dst in names.items()])

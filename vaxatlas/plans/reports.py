@@ -1,4 +1,4 @@
-"""Reports: lookups, rankings and report-wide tables.
+"""Reports: lookups, rankings, report-wide tables, and growth and outcome summaries.
 
 A report is a lazy DataFrame.  Showing it and exporting it are actions of the
 caller; ``export_csv`` writes the same rows that a ``show`` or ``collect``

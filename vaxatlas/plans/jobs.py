@@ -100,7 +100,10 @@ def state_profile(spark: SparkSession, folder: str) -> DataFrame:
 def county_report(
     spark: SparkSession, folder: str, fips: str = "06001", export_to: str | None = None
 ) -> DataFrame:
-    """One county's hesitancy figures; optionally exported as CSV."""
+    """One county's hesitancy figures; optionally exported as CSV.
+
+    ``fips`` defaults to an example key; callers pass the county they want.
+    """
     rows = reports.county_report(model(spark, folder).county_hesitancy, fips)
     return _maybe_export(spark, rows, export_to)
 
@@ -111,7 +114,10 @@ def state_report(
     state: str = "Estoria Grande",
     export_to: str | None = None,
 ) -> DataFrame:
-    """One state's population and rounded hesitancy; optionally exported."""
+    """One state's population and rounded hesitancy; optionally exported.
+
+    ``state`` defaults to an example name; callers pass the state they want.
+    """
     rows = reports.state_report(model(spark, folder).state_profile, state)
     return _maybe_export(spark, rows, export_to)
 
@@ -122,7 +128,10 @@ def state_totals_report(
     state: str = "Estoria Grande",
     export_to: str | None = None,
 ) -> DataFrame:
-    """One state's highest cases and deaths after the cutoff; optionally exported."""
+    """One state's highest cases and deaths after the cutoff; optionally exported.
+
+    ``state`` defaults to an example name; callers pass the state they want.
+    """
     rows = reports.state_totals_report(model(spark, folder).state_counter_range, state)
     return _maybe_export(spark, rows, export_to)
 
@@ -253,7 +262,7 @@ def filter_total_rows(spark: SparkSession, folder: str) -> DataFrame:
 def filter_by_key(
     spark: SparkSession, folder: str, state_name: str = "Estoria Grande"
 ) -> DataFrame:
-    """Feed rows of one state chosen by exact name."""
+    """Feed rows of one state chosen by exact name (an example name by default)."""
     return filters.filter_by_key(read_feed(spark, folder), "state_name", state_name)
 
 

@@ -60,7 +60,8 @@ def test_rankings_are_top_k_not_full_sorts(spark, small, name):
 @pytest.mark.parametrize(
     "name",
     ["county_hesitancy", "state_dashboard", "outcomes_vs_hesitancy", "scan_delimited", "orphan_survey_rows",
-     "weighted_rate", "state_population_gap", "counter_growth"],
+     "weighted_rate", "state_population_gap", "counter_growth", "monthly_growth", "latest_state_totals",
+     "counter_revisions", "submission_lateness", "hesitancy_outcome_correlation"],
 )
 def test_no_python_in_the_plan(spark, small, name):
     text = plan(getattr(jobs, name)(spark, small))
@@ -73,3 +74,10 @@ def test_county_rollup_joins_one_row_per_key(spark, small):
     join_at = text.index("Join")
     assert text.count("HashAggregate") >= 4
     assert "partial_count" in text and join_at > 0
+
+
+@pytest.mark.parametrize("name", ["latest_state_totals", "monthly_growth", "submission_lateness", "counter_revisions"])
+def test_added_feed_reports_aggregate_partially(spark, small, name):
+    text = plan(getattr(jobs, name)(spark, small))
+    assert "partial_" in text and "Exchange" in text
+    assert text.index("partial_") > text.index("Exchange")

@@ -43,3 +43,17 @@ def test_read_lines_feed_the_parser(spark, scratch):
         (2, "Alder", 10),
         (4, "Alder", 12),
     ]
+
+
+def test_last_line_without_a_break_and_trailing_blank_lines(spark, scratch):
+    with open(os.path.join(scratch, "no_break.csv"), "w") as fh:
+        fh.write("a,1\nb,2")
+    with open(os.path.join(scratch, "blank_end.csv"), "w") as fh:
+        fh.write("c,3\n\n")
+    got = sorted(tuple(r) for r in read_delivered_lines(spark, scratch).collect())
+    assert got == [
+        ("blank_end.csv", 1, "c,3"),
+        ("blank_end.csv", 2, ""),
+        ("no_break.csv", 1, "a,1"),
+        ("no_break.csv", 2, "b,2"),
+    ]

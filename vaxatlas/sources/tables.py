@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxatlas.schemas import FEED, INPUTS, LINES, POPULATION, SURVEY
+from vaxatlas.schemas import INPUTS, LINES
 
 
 def table_path(folder: str, name: str) -> str:
@@ -28,18 +28,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_population(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(POPULATION).parquet(table_path(folder, "county_pop"))
+    return read_table(spark, folder, "county_pop")
 
 
 def read_survey(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(SURVEY).parquet(table_path(folder, "vaccine_hesitancy"))
+    return read_table(spark, folder, "vaccine_hesitancy")
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(FEED).parquet(table_path(folder, "state_deaths_cases"))
+    return read_table(spark, folder, "state_deaths_cases")
 
 
 def read_lines(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Raw delivered lines of one input: ``county_pop``, ``vaccine_hesitancy``
     or ``state_deaths_cases``."""
-    return spark.read.schema(LINES).parquet(table_path(folder, f"{name}_lines"))
+    return read_table(spark, folder, f"{name}_lines")

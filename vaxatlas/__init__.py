@@ -16,6 +16,7 @@ Layout:
 * ``vaxatlas.sources``      readers, positional text parsing, tables, exports
 * ``vaxatlas.plans``        the derived datasets, reports and jobs
 * ``vaxatlas.streaming``    Structured Streaming versions of the feed jobs
+* ``python -m vaxatlas``    run any job by name from a shell or ``spark-submit``
 """
 
 __version__ = "0.1.0"

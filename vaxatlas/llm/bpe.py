@@ -24,7 +24,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from vaxatlas.llm.shared import text_chunks
+from vaxatlas.llm.shared import CHUNK, text_chunks
 
 #: Words that a worker remembers at most, about 300 bytes each.
 CACHE_LIMIT = 500_000
@@ -169,9 +169,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         v = shared.value
         table = {i: token for token, i in (v.ids | v.special).items()}
         for batch in batches:
-            known = (filter(None, map(table.get, x.as_py() or ())) for x in batch.column("ids"))
-            texts = pa.array([" ".join(x) for x in known], pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("ids"), texts], ["doc_id", "ids", "decoded"])
+            for at in range(0, batch.num_rows, CHUNK):
+                rows = batch.slice(at, CHUNK)
+                lists = rows.column("ids")
+                ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
+                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
+                tokens = list(map(table.get, ids))
+                texts = [" ".join(filter(None, tokens[a:b])) for a, b in zip([0, *ends], ends, strict=False)]
+                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
 
     kind = encoded.schema["doc_id"].dataType.simpleString()
     return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")

@@ -88,12 +88,13 @@ def write_archives(pages: DataFrame, folder: str, date: str, least_bytes: int =
     rows give equal records.  Other columns are ignored.
     """
     plan = resolve_revisits(pages, least_bytes)
-    stored = plan.where("original IS NULL").agg(F.sum("size")).first()[0] or 0
+    stored, responses = plan.where("original IS NULL").agg(F.sum("size"), F.count("*")).first()
     plan = plan.distinct().withColumnRenamed("page_id", "planned").hint("shuffle_hash")
     rows = pages.select("page_id", "url", "html").join(plan, F.col("page_id") == F.col("planned"))
-    rows = rows.repartition(stored // FILE_BYTES + 1, F.xxhash64("page_id"))
+    per_file = max(1, FILE_BYTES * responses // max(1, stored or 0))
     records = rows.select(_record(date, f"urn:archive:{uuid.uuid4()}").alias("value"))
-    records.write.option("lineSep", END).option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(folder)
+    writer = records.write.option("lineSep", END).option("maxRecordsPerFile", per_file)
+    writer.option("compression", "gzip").option("zlib.compress.level", "BEST_SPEED").text(folder)
 
 
 def parse_records(data: memoryview) -> Iterator[tuple[dict[str, str], memoryview]]:

@@ -81,7 +81,8 @@ def test_fingerprints_stand_edits(spark, make_documents, odd_texts):
     assert np.mean(edits) > 0.3
     others = spark.createDataFrame(list(zip([r.a for r in rows[-30:-1]], [r.a for r in rows[-29:]], strict=True)), "a string, b string")
     assert others.agg(F.avg(fingerprints.likeness(F.col("a"), F.col("b")))).first()[0] < np.mean(edits) / 2
-    assert not any(fingerprints.fit_lexicon(make_documents([])))
+    nothing = fingerprints.fit_lexicon(make_documents([]))
+    assert df.select(fingerprints.fingerprint(F.col("text"), nothing)).count() == len(texts)
 
 
 @pytest.mark.parametrize("least_bytes", [0, 5])

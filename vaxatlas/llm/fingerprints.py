@@ -25,8 +25,9 @@ from vaxatlas.llm.shared import PUNCTUATION, let, lower_ascii, split_words
 LEAST_SHARE, MOST_SHARE = 0.002, 0.1
 SUBSETS = 16
 TERMS_LEFT = 1.5
-#: Bytes of the lexicon's membership table; a term marks two of them.
-SLOTS = 1 << 20
+#: Bytes of the lexicon's membership table: each holds the tag of one term.
+SLOTS = 1 << 17
+TAGS = bytes(range(1, 256))
 
 
 def terms(text: Column) -> Column:
@@ -34,23 +35,27 @@ def terms(text: Column) -> Column:
     return F.transform(F.array_distinct(split_words(lower_ascii(text), PUNCTUATION)), lambda w: F.xxhash64(w))
 
 
-def _slots(term: Column) -> tuple[Column, Column]:
-    return F.pmod(term, F.lit(SLOTS)).cast("int"), F.pmod(F.shiftright(term, 32), F.lit(SLOTS)).cast("int")
+def _slot(term: Column) -> Column:
+    return F.pmod(term, F.lit(SLOTS)).cast("int")
+
+
+def _tag(term: Column) -> Column:
+    return F.pmod(F.shiftright(term, 32), F.lit(len(TAGS))).cast("int")
 
 
 def fit_lexicon(documents: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> bytes:
-    """The band's terms as a membership table of fixed size.
+    """The band's terms as a table of fixed size, small enough for query plans.
 
-    Document frequencies are counted over all of ``documents``.
+    Document frequencies are counted over all of ``documents``.  Of terms that
+    share a slot, the lexicon keeps one.
     """
     rows = documents.count()
     counts = documents.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
-    first, second = _slots(F.col("term"))
     band = counts.where(F.col("count").between(max(2, least * rows), max(2, most * rows)))
-    slots = band.select(F.explode(F.array(first, second)).alias("slot")).distinct()
+    kept = band.groupBy(_slot(F.col("term")).alias("slot")).agg(F.min(_tag(F.col("term"))).alias("tag"))
     table = bytearray(SLOTS)
-    for row in slots.collect():  # at most SLOTS numbers
-        table[row.slot] = 1
+    for row in kept.collect():  # at most SLOTS rows
+        table[row.slot] = TAGS[row.tag]
     return bytes(table)
 
 
@@ -66,11 +71,9 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
     fingerprinted by all of its words.  Texts without words share one
     fingerprint, also with NULL.
     """
-    table, mark = F.lit(lexicon), F.lit(b"\x01")
 
     def known(term: Column) -> Column:
-        first, second = _slots(term)
-        return (F.substring(table, first + 1, F.lit(1)) == mark) & (F.substring(table, second + 1, F.lit(1)) == mark)
+        return F.substring(F.lit(lexicon), _slot(term) + 1, F.lit(1)) == F.substring(F.lit(TAGS), _tag(term) + 1, F.lit(1))
 
     def hashes(chosen: Column) -> Column:
         density = F.greatest(F.lit(0), F.floor(F.log2(F.size(chosen) / TERMS_LEFT))).cast("int")

@@ -18,6 +18,7 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from vaxatlas.sources.storage import record_created
 
@@ -58,6 +59,13 @@ def stage_table(
     return version
 
 
+def _same_columns(spark: SparkSession, qualified: str, schema: T.StructType) -> bool:
+    """True when the unpartitioned table has just these columns and types."""
+    columns = spark.catalog.listColumns(qualified)
+    same = [(c.name, c.dataType) for c in columns] == [(f.name, f.dataType.simpleString()) for f in schema]
+    return same and not any(c.isPartition for c in columns)
+
+
 def commit_table(
     spark: SparkSession,
     name: str,
@@ -68,13 +76,15 @@ def commit_table(
 ) -> DataFrame:
     """Point table ``name`` at a committed version folder and return the table.
 
-    A partitioned table is created over the folder and its partitions are
-    discovered from it (``MSCK REPAIR TABLE``); such a table is re-created on
-    each commit, since a location change would not bring its partitions.
+    Only the location changes while columns and types stay as they are.  A table
+    whose columns, types or partitioning differ is created again over the new
+    folder.  So is every partitioned one: its partitions are discovered from the
+    folder (``MSCK REPAIR TABLE``).
     """
     qualified = _quoted(name, database)
     exists = spark.catalog.tableExists(f"{database}.{name}" if database else name)
-    if exists and not partition_by:
+    schema = schema or spark.read.parquet(version).schema
+    if exists and not partition_by and _same_columns(spark, qualified, schema):
         spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{version}'")
         spark.catalog.refreshTable(qualified)
         return spark.table(qualified)

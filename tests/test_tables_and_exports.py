@@ -138,3 +138,31 @@ def test_stored_views_over_saved_tables(spark, scratch):
     assert sorted(r.id for r in kept.collect()) == [0, 1, 2]
     catalog.replace_table(spark, spark.range(1), "t", scratch, db)
     assert [r.id for r in spark.table(f"{db}.small").collect()] == [0]
+
+
+def test_tables_replace_whole_when_their_layout_changes(spark, scratch):
+    db = _db(spark, scratch)
+    plain = spark.range(4).select("id", (F.col("id") % 2).alias("part"))
+    layouts = [
+        (plain, ()),
+        (plain.withColumn("added", F.lit("x")), ()),
+        (plain.withColumn("id", F.col("id").cast("string")), ()),
+        (plain, ("part",)),
+        (plain.where("id < 2"), ()),
+    ]
+    for rows, parts in layouts:
+        table = catalog.replace_table(spark, rows, "changing", scratch, db, partition_by=parts)
+        assert table.dtypes == rows.dtypes
+        assert sorted(map(tuple, table.collect())) == sorted(map(tuple, rows.collect()))
+        assert spark.table(f"{db}.changing").count() == rows.count()
+
+
+def test_folders_outside_are_never_ours(spark, small, scratch):
+    from vaxatlas.sources.feed_files import load_feed_files
+    from vaxatlas.sources.storage import created_here
+
+    made = new_folder(spark, "owned")
+    assert not created_here(f"{made}/../other")
+    load_feed_files(read_lines(spark, small, "state_deaths_cases").limit(5), scratch)
+    with pytest.raises(FileExistsError):
+        replace_mode(spark, scratch)

@@ -12,6 +12,7 @@ refused with ``FileExistsError``.
 
 from __future__ import annotations
 
+import posixpath
 import threading
 import uuid
 
@@ -22,12 +23,12 @@ _CREATED: set[str] = set()
 
 
 def _norm(path: str) -> str:
-    """Compare local paths with or without a ``file:`` scheme alike."""
-    path = path.rstrip("/")
+    """Compare local paths with or without a ``file:`` scheme alike, and
+    resolve ``..`` first."""
     for scheme in ("file://", "file:"):
-        if path.startswith(scheme):
-            return path[len(scheme) :]
-    return path
+        path = path.removeprefix(scheme)
+    scheme, mark, rest = path.rpartition("://")
+    return scheme + mark + posixpath.normpath(rest)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -79,12 +80,12 @@ def replace_mode(spark: SparkSession, path: str) -> str:
     """Save mode that writes ``path`` whole, replacing only our own output.
 
     A folder this process created may be overwritten; a missing folder is
-    written fresh (and recorded as ours); any other existing folder is refused.
+    written fresh, and the caller records it once the write has succeeded; any
+    other existing folder is refused.
     """
     if created_here(path):
         return "overwrite"
     if not path_exists(spark, path):
-        record_created(path)
         return "errorifexists"
     raise FileExistsError(
         f"{path} exists and was not written by this process; refusing to replace it"

@@ -11,7 +11,8 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from vaxatlas.plans import reports
+from vaxatlas.operators.aggregates import counter_growth
+from vaxatlas.plans import jobs, reports
 from vaxatlas.plans.datasets import Model
 from vaxatlas.schemas import FEED, POPULATION, SURVEY
 from vaxatlas.sources.delimited import scan_delimited
@@ -285,3 +286,22 @@ def test_project_rename_ignores_case_even_in_case_sensitive_sessions(spark, mode
         assert renamed.count() == 14
     finally:
         spark.conf.set("spark.sql.caseSensitive", "false")
+
+
+def test_months_add_up_to_the_growth_of_the_period(spark):
+    feed = typed(spark, FEED_LINES, FEED)
+    months = {(r.state, r.month.isoformat()): (r.cases_growth, r.deaths_growth) for r in reports.monthly_growth(feed).collect()}
+    # Birch's November revision to 2400 is no growth.
+    assert {m: g for (s, m), g in months.items() if s == "Birch"} == {"2021-06-01": (0, 0), "2021-08-01": (600, 1), "2021-11-01": (0, 0)}
+    assert months["Alder", "2021-11-01"] == (500, 15)
+    for r in counter_growth(feed).collect():
+        assert sum(g[0] for (s, _), g in months.items() if s == r.state) == r.cases_growth
+
+
+def test_correlation_of_a_constant_measure_is_null(spark, data_root):
+    outcomes = [("a", 1.0, 5.0), ("b", 2.0, 5.0), ("b", 3.0, 5.0), ("c", 4.0, 5.0)]
+    per_100k = spark.createDataFrame(outcomes, "state string, cases_per_100000 double, deaths_per_100000 double")
+    rates = spark.createDataFrame([("a", 0.1, 0.2), ("b", 0.2, 0.1), ("c", 0.4, 0.4)], "state string, percent_hesitant_unsure double, percent_strong_hesitant double")
+    row = reports.hesitancy_outcome_correlation(per_100k, rates).collect()[0]
+    assert (row.states, row.unsure_deaths, row.strong_deaths) == (3, None, None)
+    assert jobs.hesitancy_outcome_correlation(spark, str(data_root / "odd")).collect()[0].states == 49

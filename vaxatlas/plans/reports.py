@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxatlas.constants import CUTOFF, EXPORT_K, REPORT_K
@@ -113,20 +113,29 @@ def state_dashboard(counter_range: DataFrame, state_pop: DataFrame, rates: DataF
 
 
 def monthly_growth(feed: DataFrame, after: datetime.date = CUTOFF) -> DataFrame:
-    """Growth of cases and deaths per reported state name and calendar month.
+    """In which months cases and deaths rose, per reported state name.
 
-    Over submissions after ``after``, grouped by name and the month of the
-    day they describe: the highest minus the lowest counter, the same measure
-    ``state_counter_range`` takes over the whole period, so the months show
-    when a state's outcomes rose.
+    Over submissions after ``after``, by the month of the day they describe:
+    how far the month raised the state's highest counter so far.  Revisions
+    downward never count as growth.  The first month starts from the lowest
+    counter of the whole period, so a state's months add up to its growth over
+    that period.
     """
     rows = filter_after_date(feed, "submission_date", after)
-    month = F.trunc("submission_date", "month").alias("month")
-    return rows.groupBy(F.col("state_name").alias("state"), month).agg(
-        difference(F.max("tot_cases"), F.min("tot_cases")).alias("cases_growth"),
-        difference(F.max("tot_death"), F.min("tot_death")).alias("deaths_growth"),
+    counters = {"cases_growth": "tot_cases", "deaths_growth": "tot_death"}
+    months = rows.groupBy(F.col("state_name").alias("state"), F.trunc("submission_date", "month").alias("month")).agg(
+        *[f(c).alias(f"_{name}_{c}") for c in counters.values() for name, f in (("max", F.max), ("min", F.min))],
         F.count(F.lit(1)).alias("submissions"),
     )
+    state = Window.partitionBy("state")
+    so_far = state.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    before = state.orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+
+    def rise(counter: str) -> Column:
+        start = F.coalesce(F.max(f"_max_{counter}").over(before), F.min(f"_min_{counter}").over(state))
+        return difference(F.max(f"_max_{counter}").over(so_far), start)
+
+    return months.select("state", "month", *[rise(c).alias(name) for name, c in counters.items()], "submissions")
 
 
 def hesitancy_outcome_correlation(per_100k: DataFrame, rates: DataFrame) -> DataFrame:
@@ -136,17 +145,23 @@ def hesitancy_outcome_correlation(per_100k: DataFrame, rates: DataFrame) -> Data
     correlation of the unrounded hesitant-or-unsure and strongly hesitant
     fractions with cases and deaths per 100,000 since the cutoff.  A state
     missing any measure is left out of every correlation, so all four use
-    the same states.  NULL when fewer than two states remain or a measure
-    does not vary.
+    the same states.  A state with several total rows counts once, with the
+    highest value of each measure.  NULL when fewer than two states remain or
+    a measure does not vary.
     """
     measures = ["percent_hesitant_unsure", "percent_strong_hesitant", "cases_per_100000", "deaths_per_100000"]
     joined = datasets.join_outcomes_rates(per_100k, rates).dropna(subset=measures)
-    return joined.agg(
+    states = joined.groupBy("state").agg(*[F.max(m).alias(m) for m in measures])
+
+    def correlation(x: str, y: str) -> Column:
+        return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+    return states.agg(
         F.count(F.lit(1)).alias("states"),
-        F.corr("percent_hesitant_unsure", "cases_per_100000").alias("unsure_cases"),
-        F.corr("percent_hesitant_unsure", "deaths_per_100000").alias("unsure_deaths"),
-        F.corr("percent_strong_hesitant", "cases_per_100000").alias("strong_cases"),
-        F.corr("percent_strong_hesitant", "deaths_per_100000").alias("strong_deaths"),
+        correlation("percent_hesitant_unsure", "cases_per_100000").alias("unsure_cases"),
+        correlation("percent_hesitant_unsure", "deaths_per_100000").alias("unsure_deaths"),
+        correlation("percent_strong_hesitant", "cases_per_100000").alias("strong_cases"),
+        correlation("percent_strong_hesitant", "deaths_per_100000").alias("strong_deaths"),
     )
 
 

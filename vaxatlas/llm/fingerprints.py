@@ -108,12 +108,12 @@ def likeness(a: Column, b: Column) -> Column:
     """
 
     def compare(x: Column, y: Column) -> Column:
-        half = lambda h: (F.size(h) - 1) / 2
+        half = lambda h: (F.size(h) - 1) / 2
         step = y[0].cast("int") - x[0].cast("int")
         near = F.abs(step) <= 1
         # The coarser cut's finer half meets the finer cut's coarser half.
-        skip = lambda h, coarser: F.when(coarser, half(h)).otherwise(0).cast("int") + 2
-        width = lambda h: F.when(near, F.when(step == 0, F.size(h) - 1).otherwise(half(h))).otherwise(0).cast("int")
+        skip = lambda h, coarser: F.when(coarser, half(h)).otherwise(0).cast("int") + 2
+        width = lambda h: F.when(near, F.when(step == 0, F.size(h) - 1).otherwise(half(h))).otherwise(0).cast("int")
         pairs = F.zip_with(
             F.slice(x, skip(x, step == 1), width(x)),
             F.slice(y, skip(y, step == -1), width(y)),

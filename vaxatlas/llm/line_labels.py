@@ -109,7 +109,7 @@ def read_lines(text: bytes) -> TextLines:
     c, w = counts[full].astype(float), n[full]
     letters = np.maximum(c[:, [LOWER, UPPER, LEAD]].sum(1), 1)
     size = np.maximum(c.sum(1) - c[:, CONTINUATION] - c[:, SPACE] - c[:, NEWLINE], 1)
-    per_line = lambda marks, at: np.bincount(at[marks], minlength=len(lines))[full] / w
+    per_line = lambda marks, at: np.bincount(at[marks], minlength=len(lines))[full] / w
     features = np.column_stack(
         [
             np.ones(len(w)),
@@ -227,7 +227,7 @@ def judge_lines(documents: DataFrame, model: LineField, least_content: float = 0
         return (
             t.n_words, t.word_chars, t.n_symbols, t.n_dup_lines, t.n_repeat_words,
             failed, share, not failed and share >= least_content,
-        )
+        )
 
     names = [x.split()[0] for x in RESULT.split(", ")]
     kinds = [pa.int64()] * 5 + [pa.bool_(), pa.float64(), pa.bool_()]

@@ -41,7 +41,7 @@ CELL, EACH = 2_000_000, 500
 CANDIDATE = 0.6
 
 _RANDOM = np.random.default_rng(20)
-_draw = lambda n: _RANDOM.integers(0, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
+_draw = lambda n: _RANDOM.integers(0, 1 << 63, n, np.uint64) * np.uint64(2) + np.uint64(1)
 LETTERS, PLACES, ORDERS, (BASE, MIX) = _draw(256), _draw(64), _draw(TOKENS), _draw(2)
 WHITE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 STEP = 1 << 14

@@ -121,7 +121,7 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = (*BA
         .where(F.size("spans") > 0)
         .groupBy("blob")
         .agg(F.array_distinct(F.flatten(F.collect_list("spans"))).alias("spans"))
-    )
+    )
     ranked = F.transform("spans", lambda s: F.struct(s["start"].alias("start"), F.array_position(wanted, s["rule"]).alias("rank"), s["rule"].alias("rule"), s["until"].alias("until")))
     ordered = F.transform(
         F.array_sort(ranked),

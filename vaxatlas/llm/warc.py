@@ -59,8 +59,8 @@ def resolve_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
 
 def _record(date: str, urn: str) -> Column:
     """The text of a record, without the blank lines that end it."""
-    uri = lambda page: F.concat(F.lit(f"<{urn}:"), page, F.lit(">"))
-    line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
+    uri = lambda page: F.concat(F.lit(f"<{urn}:"), page, F.lit(">"))
+    line = lambda name, value: F.concat(F.lit(f"\r\n{name}: "), value)
     revisit = F.col("original").isNotNull()
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), "size", F.lit(END))
     block = F.concat(http, F.when(revisit, "").otherwise(F.coalesce("html", F.lit(""))))

@@ -16,7 +16,7 @@ import posixpath
 import threading
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCK = threading.Lock()
 _CREATED: set[str] = set()
@@ -68,6 +68,17 @@ def new_folder(spark: SparkSession, label: str, parent: str | None = None) -> st
     return record_created(f"{base}/{label}-{uuid.uuid4().hex}")
 
 
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to a new folder under the shared location and read it back.
+
+    This cuts the lineage, survives lost executors, and tells the planner the
+    rows' real size, so that it broadcasts them only if they are small.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, asked through the session's Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 
 def text_lines(text: DataFrame) -> DataFrame:
-    """A text-source DataFrame (batch or stream) as file name, block offset and line."""
+    """A text-source DataFrame (batch or stream) as lines with their file and block."""
     return text.select(
         F.col("_metadata.file_name").alias("file_name"),
+        F.struct("_metadata.file_modification_time", "_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.col("value").alias("line"),
     )
@@ -36,22 +37,25 @@ def number_lines(lines: DataFrame) -> DataFrame:
     """Add each line's 1-based number within its file to ``text_lines`` output.
 
     ``lines`` must be a batch DataFrame read straight from the files (ids are
-    assigned in the order the reader returns the lines).
+    assigned in the order the reader returns the lines).  Of several files with
+    the same name, in different folders, only the newest counts.
     """
     raw = lines.withColumn("_id", F.monotonically_increasing_id())
-    blocks = raw.groupBy("file_name", "_block").agg(
+    blocks = raw.groupBy("file_name", "_file", "_block").agg(
         F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines")
     )
-    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
+    same_name = Window.partitionBy("file_name")
+    earlier = Window.partitionBy("file_name", "_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select(
         "file_name",
+        "_file",
         "_block",
         "_first",
         F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"),
+        F.max("_file").over(same_name).alias("_newest"),
     )
-    numbered = raw.join(offsets, ["file_name", "_block"], "inner")
+    newest = offsets.where(F.col("_file") == F.col("_newest")).drop("_newest")
+    numbered = raw.join(newest, ["file_name", "_file", "_block"], "inner")
     return numbered.select(
         "file_name",
         (F.col("_before") + (F.col("_id") - F.col("_first")) + F.lit(1)).alias("line_no"),

@@ -40,6 +40,7 @@ ORDERED = {
     "unsure_greatest": None,
     "unsure_least": None,
     "unsure_export": None,
+    "vaccination_vs_outcomes": None,
 }
 NAMES = sorted(p.stem for p in SQL_DIR.glob("*.sql") if hasattr(jobs, p.stem))
 

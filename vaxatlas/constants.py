@@ -23,3 +23,9 @@ EXPORT_K = 50
 
 # Marker of a NULL field in delivered text.
 NULL_MARKER = "\\N"
+
+# A counter this many times above or below its state's median of the month is an outlier.
+OUTLIER_FACTOR = 5
+
+# Days over which daily incidence is averaged.
+AVERAGE_DAYS = 7

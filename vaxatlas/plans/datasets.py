@@ -229,7 +229,7 @@ class Model:
     planned.
     """
 
-    VIEWS = (
+    NAMES = (
         "keyed_counties",
         "county_hesitancy",
         "state_head_counts",
@@ -293,7 +293,3 @@ class Model:
     @cached_property
     def state_profile(self) -> DataFrame:
         return state_profile(self.state_rates, self.state_population)
-
-    def views(self) -> dict[str, DataFrame]:
-        """The ten datasets by view name, in dependency order."""
-        return {name: getattr(self, name) for name in self.VIEWS}

@@ -11,18 +11,20 @@ from __future__ import annotations
 import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vaxatlas.constants import CUTOFF, EXPORT_K, REPORT_K
 from vaxatlas.functions import scalar as fx
 from vaxatlas.operators import aggregates, filters, ordering
-from vaxatlas.plans import datasets, quality, refresh, reports
+from vaxatlas.plans import cleaning, datasets, quality, refresh, reports
 from vaxatlas.plans.datasets import Model
+from vaxatlas.plans.views import define_views
 from vaxatlas.schemas import FEED
 from vaxatlas.sources import catalog, delimited, feed_files, loads
 from vaxatlas.sources.export import export_csv as write_csv
 from vaxatlas.sources.export import read_export
 from vaxatlas.sources.storage import new_folder
-from vaxatlas.sources.tables import read_feed, read_lines, read_population, read_survey
+from vaxatlas.sources.tables import read_feed, read_lines, read_population, read_survey, read_table
 
 
 def model(spark: SparkSession, folder: str, after: datetime.date = CUTOFF) -> Model:
@@ -189,8 +191,8 @@ def unsure_export(
     Writes to ``export_to`` (a fresh folder under the shared folder when not
     given) and returns the rows written.
     """
-    target = export_to or new_folder(spark, "unsure-export")
-    return _ranking(spark, folder, "unsure", direction, k, target)
+    rows = _ranking(spark, folder, "unsure", direction, k, None).persist()  # k rows, written and returned
+    return _maybe_export(spark, rows, export_to or new_folder(spark, "unsure-export"))
 
 
 def all_county_reports(
@@ -438,10 +440,13 @@ def round_whole(spark: SparkSession, folder: str) -> DataFrame:
 # Loading, catalog and export jobs --------------------------------------------
 
 
-def _fresh_database(spark: SparkSession, label: str) -> tuple[str, str]:
-    """A new database and the folder its tables are written under."""
+def _database(spark: SparkSession, label: str, name: str | None = None) -> tuple[str, str]:
+    """The database to load into and a new folder for its tables.
+
+    Without a name, it is a new database.
+    """
     root = new_folder(spark, label)
-    database = f"vaxatlas_{root.rsplit('-', 1)[-1]}"
+    database = name or f"vaxatlas_{root.rsplit('-', 1)[-1]}"
     catalog.create_database(spark, database, f"{root}/{database}.db")
     return database, root
 
@@ -451,25 +456,39 @@ def scan_delimited(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.scan_delimited(read_lines(spark, folder, "state_deaths_cases"), FEED)
 
 
-def _load(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    database, root = _fresh_database(spark, f"load-{name}")
-    lines = read_lines(spark, folder, name)
-    return loads.load_delivery(spark, lines, name, root, database)
+def _load(spark: SparkSession, folder: str, name: str, database: str | None) -> DataFrame:
+    database, root = _database(spark, f"load-{name}", database)
+    return loads.load_delivery(spark, read_lines(spark, folder, name), name, root, database)
+
+
+def load_population(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Load the delivered population file into table county_pop of a named or new database."""
+    return _load(spark, folder, "county_pop", database)
 
 
-def load_population(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered population file into table county_pop."""
-    return _load(spark, folder, "county_pop")
+def load_hesitancy(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Load the delivered survey file into table vaccine_hesitancy of a named or new database."""
+    return _load(spark, folder, "vaccine_hesitancy", database)
 
 
-def load_hesitancy(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered survey file into table vaccine_hesitancy."""
-    return _load(spark, folder, "vaccine_hesitancy")
+def load_case_series(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Load every delivered feed file into table state_deaths_cases of a named or new database."""
+    return _load(spark, folder, "state_deaths_cases", database)
 
 
-def load_case_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Load every delivered feed file into table state_deaths_cases."""
-    return _load(spark, folder, "state_deaths_cases")
+def reload_population(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Load a new population release, twice, into a database whose views follow it.
+
+    The database first receives the stored tables and the ten views over them.
+    Returns its outcomes view after the loads.
+    """
+    database, root = _database(spark, "reload", database)
+    for name in refresh.INPUT_ORDER:
+        catalog.replace_table(spark, read_table(spark, folder, name), name, root, database)
+    define_views(spark, database)
+    load_population(spark, folder, database)
+    load_population(spark, folder, database)
+    return spark.table(f"`{database}`.outcomes_vs_hesitancy")
 
 
 def validate_input_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,7 +497,7 @@ def validate_input_lines(spark: SparkSession, folder: str) -> DataFrame:
     The loads keep every non-blank line; the side table explains which of
     them lost information and why.
     """
-    database, root = _fresh_database(spark, "validate")
+    database, root = _database(spark, "validate")
     deliveries = {name: read_lines(spark, folder, name) for name in loads.DELIVERIES}
     for name, lines in deliveries.items():
         loads.load_delivery(spark, lines, name, root, database)
@@ -488,7 +507,7 @@ def validate_input_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def replace_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the feed as a named table twice; the second write replaces the first."""
-    database, root = _fresh_database(spark, "replace-table")
+    database, root = _database(spark, "replace-table")
     feed = read_feed(spark, folder)
     catalog.replace_table(spark, feed, "state_deaths_cases", root, database)
     return catalog.replace_table(spark, feed, "state_deaths_cases", root, database)
@@ -524,26 +543,91 @@ def export_csv(spark: SparkSession, folder: str, export_to: str | None = None) -
     return read_export(spark, target, m.outcomes_vs_hesitancy.schema)
 
 
-def refresh_model(spark: SparkSession, folder: str) -> DataFrame:
-    """Reload the three delivered inputs and redefine the ten views."""
-    database, root = _fresh_database(spark, "refresh")
+def refresh_model(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Reload the three delivered inputs and define the ten views."""
+    database, root = _database(spark, "refresh", database)
     deliveries = {name: read_lines(spark, folder, name) for name in loads.DELIVERIES}
     return refresh.refresh_model(spark, deliveries, root, database)
 
 
-def append_series_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the delivered feed files, then take a redelivery of all of them.
+def publish_reports(
+    spark: SparkSession, folder: str, database: str | None = None, export_to: str | None = None
+) -> DataFrame:
+    """Reload the three delivered inputs and export all five reports."""
+    database, root = _database(spark, "publish", database)
+    deliveries = {name: read_lines(spark, folder, name) for name in loads.DELIVERIES}
+    return refresh.publish_reports(spark, deliveries, root, export_to or new_folder(spark, "reports"), database)
+
+
+def append_series_file(spark: SparkSession, folder: str, parts: int = 4) -> DataFrame:
+    """Load the delivered feed files in overlapping loads, so that some arrive again.
 
-    Each file's rows stay present exactly once: a reloaded file replaces its
-    earlier rows.
+    The files are dealt into ``parts`` parts by their names, and each load brings
+    two neighbouring ones.  A reloaded file replaces its earlier rows, so each
+    file's rows are present exactly once.
     """
     root = new_folder(spark, "feed-files")
     lines = read_lines(spark, folder, "state_deaths_cases")
-    feed_files.load_feed_files(lines, root)
-    feed_files.load_feed_files(lines, root)
+    part = F.pmod(F.xxhash64("file_name"), F.lit(parts))
+    for first in range(parts - 1):
+        feed_files.load_feed_files(lines.where(part.isin(first, first + 1)), root)
     return feed_files.read_loaded_feed(spark, root)
 
 
+# Cleaned inputs ---------------------------------------------------------------
+
+
+def repair_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the three tables with repaired keys and names; returns every repair."""
+    database, root = _database(spark, "repair")
+    population, survey, feed = (read_table(spark, folder, name) for name in refresh.INPUT_ORDER)
+    names = cleaning.name_repairs(feed, population)
+    repaired = (cleaning.repair_population(population), cleaning.repair_survey(survey), cleaning.repair_feed(feed, names))
+    for name, rows in zip(refresh.INPUT_ORDER, repaired):
+        catalog.replace_table(spark, rows, name, root, database)
+    return catalog.replace_table(spark, cleaning.key_repairs(population, survey, names), "key_repairs", root, database)
+
+
+def screen_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the feed without outlying submissions, and those to a table of their own."""
+    database, root = _database(spark, "screen")
+    feed = read_feed(spark, folder)
+    screened = cleaning.screen_feed(feed)
+    catalog.replace_table(spark, screened.where("NOT outlier").select(*feed.columns), "state_deaths_cases", root, database)
+    return catalog.replace_table(spark, screened.where("outlier").drop("outlier"), "quarantined_submissions", root, database)
+
+
+def cleaned_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Hesitancy beside cases and deaths per 100,000 per state, from cleaned inputs."""
+    inputs = [read_table(spark, folder, name) for name in refresh.INPUT_ORDER]
+    return Model(*cleaning.clean_inputs(*inputs)).outcomes_vs_hesitancy
+
+
+# More reports -----------------------------------------------------------------
+
+
+def vaccination_vs_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """States by their fully vaccinated share, with cases and deaths per 100,000."""
+    m = model(spark, folder)
+    return reports.vaccination_vs_outcomes(m.keyed_counties, m.survey, m.state_per_100k)
+
+
+def hesitancy_by_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state, the hesitancy of four population groups by where their members live."""
+    m = model(spark, folder)
+    return reports.hesitancy_by_group(m.keyed_counties, m.survey)
+
+
+def county_priorities(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's counties by their number of strongly hesitant residents."""
+    return reports.county_priorities(model(spark, folder).county_hesitancy)
+
+
+def daily_incidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per state and day: totals, new cases and deaths, and their weekly averages."""
+    return reports.daily_incidence(scan_delimited(spark, folder))
+
+
 def submission_lateness(spark: SparkSession, folder: str) -> DataFrame:
     """How late submissions arrive, per reported state name."""
     return quality.submission_lateness(read_feed(spark, folder))

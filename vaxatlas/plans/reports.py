@@ -14,11 +14,13 @@ import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxatlas.constants import CUTOFF, EXPORT_K, REPORT_K
-from vaxatlas.functions.scalar import difference, to_percent, to_whole_percent
+from vaxatlas.constants import AVERAGE_DAYS, CUTOFF, EXPORT_K, REPORT_K
+from vaxatlas.functions.scalar import difference, round_whole, safe_ratio, to_percent, to_whole_percent
+from vaxatlas.operators.aggregates import matched_rollup
 from vaxatlas.operators.filters import filter_after_date, filter_by_key
 from vaxatlas.operators.ordering import ranked
 from vaxatlas.plans import datasets
+from vaxatlas.sources.storage import saved
 
 # The two hesitancy measures a ranking can order by, with their report column.
 RANK_MEASURES = {
@@ -172,23 +174,137 @@ def latest_state_totals(feed: DataFrame, after: datetime.date = CUTOFF) -> DataF
     describes, as reported by the last submission to arrive for that day
     (``created_at``; among submissions of the same arrival day the higher
     counters).  The totals report shows maxima after ``after`` instead; the
-    two differ where a later submission revised the counters downward.  One
-    aggregation pass, partial in every map task.
+    two differ where a later submission revised the counters downward.
+
+    The first pass finds each state's latest day, the second one reads only
+    that day's submissions.
     """
-    dated = F.col("submission_date").isNotNull()
-    order = F.when(dated, F.struct("submission_date", "created_at", "tot_cases", "tot_death"))
-    latest = F.max_by(F.struct("submission_date", "tot_cases", "tot_death"), order)
     recent = F.col("submission_date") > F.lit(after)
-    rows = feed.groupBy(F.col("state_name").alias("state")).agg(
-        latest.alias("_latest"),
+    days = feed.groupBy(F.col("state_name").alias("state")).agg(
+        F.max("submission_date").alias("latest_day"),
         F.max(F.when(recent, F.col("tot_cases"))).alias("total_cases"),
         F.max(F.when(recent, F.col("tot_death"))).alias("total_deaths"),
     )
-    return rows.where(F.col("_latest").isNotNull()).select(
+    days = saved(days.where("latest_day IS NOT NULL"), "latest-days")
+    same_day = F.col("state").eqNullSafe(F.col("state_name")) & (F.col("submission_date") == F.col("latest_day"))
+    totals = ["state", "latest_day", "total_cases", "total_deaths"]
+    last = F.max(F.struct("created_at", "tot_cases", "tot_death")).alias("last")
+    return feed.join(days, same_day).groupBy(*totals).agg(last).select(
         "state",
-        F.col("_latest.submission_date").alias("latest_day"),
-        F.col("_latest.tot_cases").alias("latest_cases"),
-        F.col("_latest.tot_death").alias("latest_deaths"),
+        "latest_day",
+        F.col("last.tot_cases").alias("latest_cases"),
+        F.col("last.tot_death").alias("latest_deaths"),
         "total_cases",
         "total_deaths",
     )
+
+
+def vaccination_vs_outcomes(keyed: DataFrame, survey: DataFrame, per_100k: DataFrame) -> DataFrame:
+    """States by their fully vaccinated share, with their outcomes.
+
+    The share is weighted by county population; a county without a rate still
+    adds its population.  It is a percentage with 1 decimal, the outcomes are
+    whole numbers per 100,000 residents.  Highest share first, NULL last.
+    """
+    vaccinated = matched_rollup(keyed, survey, on="fips", group="stname", weight="popestimate2020", rates={"vaccinated": "percent_vax"})
+    shares = vaccinated.select(F.col("stname").alias("state"), safe_ratio("vaccinated", "weight").alias("share"))
+    rows = shares.join(per_100k, "state").select(
+        "state",
+        to_percent("share").alias("percent_vaccinated"),
+        round_whole("cases_per_100000").alias("cases_per_100000"),
+        round_whole("deaths_per_100000").alias("deaths_per_100000"),
+    )
+    return rows.orderBy(F.desc_nulls_last("percent_vaccinated"), "state")
+
+
+#: Population groups and the survey column with their share of a county's residents.
+GROUPS = {g: f"percent_{g}" for g in ("hispanic", "asian", "black", "white")}
+
+
+def hesitancy_by_group(keyed: DataFrame, survey: DataFrame) -> DataFrame:
+    """Per state and population group, the hesitancy of its members' counties.
+
+    Each county's rates count by the number of group members who live there.
+    Four rows per state.  A county without a rate still adds its members; a
+    group without members has no rates.
+    """
+    columns = {}
+    for group, share in GROUPS.items():
+        columns |= {f"{group}_members": F.col(share)}
+        columns |= {f"{group}_{r}": F.col(share) * F.col(f"percent_{r}") for r in ("hesitant", "strong_hesitant")}
+    rates = survey.select("fips", *[c.alias(name) for name, c in columns.items()])
+    states = matched_rollup(keyed, rates, on="fips", group="stname", weight="popestimate2020", rates={c: c for c in columns})
+    groups = [
+        F.struct(
+            F.lit(group).alias("population_group"),
+            F.col(f"{group}_members").alias("members"),
+            safe_ratio(f"{group}_hesitant", f"{group}_members").alias("percent_hesitant_unsure"),
+            safe_ratio(f"{group}_strong_hesitant", f"{group}_members").alias("percent_strong_hesitant"),
+        )
+        for group in GROUPS
+    ]
+    return states.select(F.col("stname").alias("state"), F.inline(F.array(*groups)))
+
+
+def county_priorities(county_hesitancy: DataFrame) -> DataFrame:
+    """Each state's counties by their number of strongly hesitant residents.
+
+    ``priority`` is 1 for the most; ties share it, and the next ones are skipped.
+    ``share`` is the county's part of the state's sum, ``running_share`` that of
+    all counties up to its priority; both are NULL if the sum is 0.  Counties
+    without a number are left out.
+
+    Repeated rows are counted before they are ranked and repeated afterwards, so
+    a state's window holds its distinct counties only.
+    """
+    columns = ["fips", "state", "county", "strong_hesitant"]
+    counties = county_hesitancy.where("strong_hesitant IS NOT NULL").groupBy(*columns).agg(F.count("*").alias("copies"))
+    state = Window.partitionBy("state")
+    down = state.orderBy(F.desc("strong_hesitant"))
+    people = F.col("copies") * F.col("strong_hesitant")
+    tied = F.sum("copies").over(Window.partitionBy("state", "strong_hesitant"))
+    ranked_counties = counties.select(
+        *columns,
+        (F.sum("copies").over(down) - tied + 1).alias("priority"),
+        safe_ratio("strong_hesitant", F.sum(people).over(state)).alias("share"),
+        safe_ratio(F.sum(people).over(down), F.sum(people).over(state)).alias("running_share"),
+        "copies",
+    )
+    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
+    return ranked_counties.withColumn("copies", copies).drop("copies")
+
+
+def daily_incidence(submissions: DataFrame, days: int = AVERAGE_DAYS) -> DataFrame:
+    """One series per state from the re-sent counters: totals, changes, averages.
+
+    ``submissions`` are parsed feed lines with their file and line.  The last one
+    to arrive for a state and day counts: that of the last file by name, then of
+    the last line.  Those without a name, a day or either total are ignored.
+
+    ``new_cases`` and ``new_deaths`` are the change since the state's previous
+    day that has a row, negative after a correction.  The averages per day go back
+    to the latest row at least ``days`` days earlier.
+    """
+    counters = ["tot_cases", "tot_death"]
+    complete = submissions.dropna(subset=["submission_date", "state_name", *counters])
+    last = F.max(F.struct("file_name", "line_no", *counters)).alias("last")
+    series = complete.groupBy(F.col("state_name").alias("state"), F.col("submission_date").alias("day")).agg(last)
+    series = series.select("state", "day", *[f"last.{c}" for c in counters], F.unix_date("day").alias("at"))
+    by_day = Window.partitionBy("state").orderBy("at")
+    earlier = by_day.rangeBetween(Window.unboundedPreceding, -days)
+
+    def new(counter: str) -> Column:
+        return F.col(counter).cast("long") - F.lag(counter).over(by_day)
+
+    def per_day(counter: str) -> Column:
+        return (F.col(counter).cast("long") - F.last(counter).over(earlier)) / (F.col("at") - F.last("at").over(earlier))
+
+    return series.select(
+        "state",
+        "day",
+        *counters,
+        new("tot_cases").alias("new_cases"),
+        new("tot_death").alias("new_deaths"),
+        per_day("tot_cases").alias("cases_per_day"),
+        per_day("tot_death").alias("deaths_per_day"),
+    )

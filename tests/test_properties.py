@@ -73,10 +73,12 @@ def test_matched_rollup_equals_pairwise_sums(spark, left, right):
 @SETTINGS
 @given(st.lists(st.tuples(STATES, st.integers(1, 10_000), FRACTIONS), min_size=1, max_size=30))
 def test_weighted_rate_lies_between_extremes(spark, rows):
-    df = spark.createDataFrame(rows, "state string, w int, r double")
-    for row in weighted_rate(df, "state", "r", "w").collect():
-        rates = [r for s, _, r in rows if s == row.state]
-        assert min(rates) - 1e-12 <= row.rate <= max(rates) + 1e-12
+    numbered = [(i, *row) for i, row in enumerate(rows)]
+    people = spark.createDataFrame([(i, s, w) for i, s, w, _ in numbered], "id int, state string, w int")
+    rates = spark.createDataFrame([(i, r) for i, _, _, r in numbered], "id int, r double")
+    for row in weighted_rate(people, rates, "id", "state", "w", "r").collect():
+        own = [r for s, _, r in rows if s == row.state]
+        assert min(own) - 1e-12 <= row.rate <= max(own) + 1e-12
 
 
 DAYS = st.one_of(st.none(), st.integers(0, 40).map(lambda d: datetime.date(2021, 5, 20) + datetime.timedelta(days=d)))

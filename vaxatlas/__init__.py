@@ -5,8 +5,8 @@ county survey rates and a cumulative case/death feed per state and day),
 rolls county survey rates up to states by population weight, measures growth
 after a cutoff date per 100,000 residents and answers the lookups and rankings
 an analyst asks for.  Every step is a Spark DataFrame transformation, so the
-same code runs on a laptop and on a cluster; nothing is collected to the
-Spark driver except the final, already small, report rows a caller chooses to show.
+same code runs on a laptop and on a cluster, and no table passes through the
+Spark driver.
 
 Layout:
 

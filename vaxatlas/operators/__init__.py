@@ -3,7 +3,6 @@
 from vaxatlas.operators.aggregates import (
     counter_growth,
     grouped_min_max,
-    grouped_sum,
     matched_rollup,
     weighted_rate,
 )
@@ -22,7 +21,6 @@ __all__ = [
     "filter_by_key",
     "filter_total_rows",
     "grouped_min_max",
-    "grouped_sum",
     "matched_rollup",
     "project_rename",
     "ranked",

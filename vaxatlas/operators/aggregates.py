@@ -16,18 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vaxatlas.constants import CUTOFF
-from vaxatlas.functions.scalar import difference, rate_to_count, safe_ratio
+from vaxatlas.functions.scalar import difference, safe_ratio
 from vaxatlas.operators.filters import filter_after_date
 
 
-def grouped_sum(df: DataFrame, key: str, measures: Mapping[str, str]) -> DataFrame:
-    """One row per ``key`` value with ``sum(source)`` as each target name.
-
-    ``measures`` maps output name to input column; integer sums are bigint.
-    """
-    return df.groupBy(key).agg(*[F.sum(src).alias(dst) for dst, src in measures.items()])
-
-
 def grouped_min_max(
     df: DataFrame, key: str, measures: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
@@ -41,20 +33,6 @@ def grouped_min_max(
     return df.groupBy(key).agg(*aggs)
 
 
-def weighted_rate(
-    df: DataFrame, key: str, rate: str, weight: str, name: str = "rate"
-) -> DataFrame:
-    """Rate per ``key`` weighted by ``weight``: sum(rate*weight) / sum(weight).
-
-    A row with a NULL rate still adds its weight to the divisor, which lowers
-    the group's rate; the result is NULL when the divisor is 0 or NULL or when
-    every product is NULL.  Values are neither clipped nor rounded.
-    """
-    return df.groupBy(key).agg(
-        safe_ratio(F.sum(rate_to_count(rate, weight)), F.sum(weight)).alias(name)
-    )
-
-
 def matched_rollup(
     left: DataFrame,
     right: DataFrame,
@@ -93,6 +71,18 @@ def matched_rollup(
     )
 
 
+def weighted_rate(left: DataFrame, right: DataFrame, on: str, group: str, weight: str, rate: str) -> DataFrame:
+    """``right[rate]`` per value of ``left[group]``, weighted by ``left[weight]``
+    over all matching pairs, as ``rate``.
+
+    A NULL rate still adds its weight to the divisor, which lowers the group's
+    rate; the result is NULL when the divisor is 0 or NULL or when every product
+    is NULL.  Values are neither clipped nor rounded.
+    """
+    sums = matched_rollup(left, right, on, group, weight, {"_rated": rate}, weight_name="_weight")
+    return sums.select(group, safe_ratio("_rated", "_weight").alias("rate"))
+
+
 def counter_growth(
     feed: DataFrame,
     key: str = "state_name",

@@ -323,23 +323,10 @@ def grouped_min_max(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weighted_rate(spark: SparkSession, folder: str) -> DataFrame:
-    """Fully-vaccinated share per state, weighted by county population.
-
-    Uses the same pair-free rollup as the hesitancy rates: a county whose
-    rate is NULL keeps its weight in the divisor.
-    """
+    """County vaccination rate rolled up to states, weighted by population."""
     m = model(spark, folder)
-    sums = aggregates.matched_rollup(
-        m.keyed_counties,
-        m.survey,
-        on="fips",
-        group="stname",
-        weight="popestimate2020",
-        rates={"weighted": "percent_vax"},
-    )
-    return sums.select(
-        sums["stname"].alias("state"), fx.safe_ratio("weighted", "weight").alias("rate")
-    )
+    rates = aggregates.weighted_rate(m.keyed_counties, m.survey, "fips", "stname", "popestimate2020", "percent_vax")
+    return rates.withColumnRenamed("stname", "state")
 
 
 def counter_growth(spark: SparkSession, folder: str) -> DataFrame:

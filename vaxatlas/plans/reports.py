@@ -10,13 +10,15 @@ Lookup values are bound as literals, never spliced into SQL text.
 from __future__ import annotations
 
 import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaxatlas.constants import AVERAGE_DAYS, CUTOFF, EXPORT_K, REPORT_K
 from vaxatlas.functions.scalar import difference, round_whole, safe_ratio, to_percent, to_whole_percent
-from vaxatlas.operators.aggregates import matched_rollup
+from vaxatlas.operators.aggregates import matched_rollup, weighted_rate
 from vaxatlas.operators.filters import filter_after_date, filter_by_key
 from vaxatlas.operators.ordering import ranked
 from vaxatlas.plans import datasets
@@ -206,11 +208,10 @@ def vaccination_vs_outcomes(keyed: DataFrame, survey: DataFrame, per_100k: DataF
     adds its population.  It is a percentage with 1 decimal, the outcomes are
     whole numbers per 100,000 residents.  Highest share first, NULL last.
     """
-    vaccinated = matched_rollup(keyed, survey, on="fips", group="stname", weight="popestimate2020", rates={"vaccinated": "percent_vax"})
-    shares = vaccinated.select(F.col("stname").alias("state"), safe_ratio("vaccinated", "weight").alias("share"))
+    shares = weighted_rate(keyed, survey, "fips", "stname", "popestimate2020", "percent_vax").withColumnRenamed("stname", "state")
     rows = shares.join(per_100k, "state").select(
         "state",
-        to_percent("share").alias("percent_vaccinated"),
+        to_percent("rate").alias("percent_vaccinated"),
         round_whole("cases_per_100000").alias("cases_per_100000"),
         round_whole("deaths_per_100000").alias("deaths_per_100000"),
     )
@@ -286,10 +287,11 @@ def daily_incidence(submissions: DataFrame, days: int = AVERAGE_DAYS) -> DataFra
     to the latest row at least ``days`` days earlier.
     """
     counters = ["tot_cases", "tot_death"]
-    complete = submissions.dropna(subset=["submission_date", "state_name", *counters])
-    last = F.max(F.struct("file_name", "line_no", *counters)).alias("last")
-    series = complete.groupBy(F.col("state_name").alias("state"), F.col("submission_date").alias("day")).agg(last)
-    series = series.select("state", "day", *[f"last.{c}" for c in counters], F.unix_date("day").alias("at"))
+    # Incomplete rows leave after the aggregation: a filter before it would parse every line again.
+    complete = reduce(and_, [F.col(c).isNotNull() for c in ("submission_date", "state_name", *counters)])
+    last = F.max(F.when(complete, F.struct("file_name", "line_no", *counters))).alias("last")
+    series = submissions.groupBy(F.col("state_name").alias("state"), F.col("submission_date").alias("day")).agg(last)
+    series = series.where("last IS NOT NULL").select("state", "day", *[f"last.{c}" for c in counters], F.unix_date("day").alias("at"))
     by_day = Window.partitionBy("state").orderBy("at")
     earlier = by_day.rangeBetween(Window.unboundedPreceding, -days)
 

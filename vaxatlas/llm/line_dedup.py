@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaxatlas.llm.shared import let, saved
+from vaxatlas.llm.shared import let
+from vaxatlas.sources.storage import saved
 
 WINDOW = 3
 LONG_LINE_WORDS = 40

@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vaxatlas.llm.shared import WHITE_SPACE, saved, split_words
+from vaxatlas.llm.shared import WHITE_SPACE, split_words
+from vaxatlas.sources.storage import saved
 
 MAX_REPEATS = 1.25
 BLOCKS = 1024  # per source

@@ -58,6 +58,13 @@ def test_large_groups_are_branched_and_confirmed(make_documents, monkeypatch):
     assert found_groups(make_documents(texts)) == expected_groups(dict(enumerate(texts)))
 
 
+def test_long_documents_are_linked(make_documents, monkeypatch):
+    """Two documents are too much for one task here, whether in a pair or in a larger group."""
+    texts = [edited(s, *places) for s in range(10, 16) for places in ((), (9, 90))] + [edited(7, 5 * i, 5 * i + 1) for i in range(12)]
+    monkeypatch.setattr(near_duplicates, "CELL", 1000)
+    assert found_groups(make_documents(texts)) == expected_groups(dict(enumerate(texts)))
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 102), (101, 103), (200, 200)]
     out = components.connected(spark.createDataFrame(links, "a long, b long"))

@@ -10,7 +10,8 @@ nearly every similar pair together in some small node.
 Small nodes are compared exhaustively by their tokens.  Documents that this
 joins form a candidate group, and all links inside it are confirmed on the full
 shingle sets.  Groups too large for one task are branched again, and confirmed
-node by node.
+node by node.  Where a few long documents are too large for one task, Spark
+counts the shingles that each two of them share.
 
 Documents with equal sets are one from the start, so copies cost nothing.
 """
@@ -38,6 +39,8 @@ FIRST_LEVEL = 2  # tokens of the shortest path
 NODE = 1024
 #: Largest group or node that is confirmed in one task: shingles, and ``EACH`` more for every document.
 CELL, EACH = 2_000_000, 500
+#: Nodes of so few documents are never split, however long the texts.
+FEW = 8
 #: Share of equal tokens from which a pair is a candidate: four standard errors below the similarity.
 CANDIDATE = 0.6
 
@@ -114,7 +117,8 @@ def _token(tree: Column, level: int) -> Column:
 
 
 def branch(documents: DataFrame, weight: str, limit: int) -> DataFrame:
-    """(node, doc_id) of the smallest trees whose leaves weigh up to ``limit``.
+    """(node, doc_id, size) of the smallest trees whose leaves weigh up to
+    ``limit`` or hold a few documents; ``size`` is the leaf's weight.
 
     Leaves with a single document are left out.  ``documents`` (doc_id, tokens,
     weight) must differ in their tokens; a leaf that no token splits any more
@@ -126,8 +130,8 @@ def branch(documents: DataFrame, weight: str, limit: int) -> DataFrame:
     rows, leaves = rows.select("doc_id", "weight", "tree", path.alias("node")), None
     for level in range(FIRST_LEVEL, TOKENS + 1):
         sizes = saved(rows.groupBy("node").agg(F.count("*").alias("n"), F.sum("weight").alias("size")).where("n > 1"), "nodes")
-        done = (F.col("size") <= limit) | F.lit(level == TOKENS)
-        found = rows.join(sizes.where(done), "node").select("node", "doc_id")
+        done = (F.col("size") <= limit) | (F.col("n") <= FEW) | F.lit(level == TOKENS)
+        found = rows.join(sizes.where(done), "node").select("node", "doc_id", "size")
         leaves = found if leaves is None else leaves.unionByName(found)
         if not sizes.where(~done).head(1):
             break
@@ -202,19 +206,26 @@ def _candidates(heads: DataFrame) -> DataFrame:
 
 
 def _cells(groups: DataFrame) -> DataFrame:
-    """(doc_id, cell): the documents to confirm together.
+    """(doc_id, cell, size): the documents to confirm together, and their weight.
 
     ``groups`` (doc_id, head, component, tokens, weight) fit one cell each;
     larger ones are branched, and documents with equal tokens meet their head.
+    Only cells of a few long documents weigh more than ``CELL``.
     """
-    sizes = groups.groupBy("component").agg(F.sum("weight").alias("size"))
+
+    def cell(kind: int, key: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key")).alias("cell")
+
+    sizes = groups.groupBy("component").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
     sized = saved(groups.join(sizes, "component"), "groups")
-    small = sized.where(F.col("size") <= CELL).select("doc_id", F.struct(F.lit(0).alias("kind"), F.col("component").alias("key")).alias("cell"))
-    large = sized.where(F.col("size") > CELL)
+    whole = (F.col("size") <= CELL) | (F.col("n") <= FEW)
+    small = sized.where(whole).select("doc_id", cell(0, "component"), "size")
+    large = sized.where(~whole).drop("size", "n")
     if not large.head(1):
         return small
-    nodes = branch(large.where("doc_id = head"), "weight", CELL).select("doc_id", F.struct(F.lit(1).alias("kind"), F.col("node").alias("key")).alias("cell"))
-    pairs = large.where("doc_id != head").select(F.explode(F.array("doc_id", "head")).alias("id"), F.struct(F.lit(2).alias("kind"), F.col("doc_id").alias("key")).alias("cell"))
+    nodes = branch(large.where("doc_id = head"), "weight", CELL).select("doc_id", cell(1, "node"), "size")
+    # Texts with equal tokens are about equally long.
+    pairs = large.where("doc_id != head").select(F.explode(F.array("doc_id", "head")).alias("id"), cell(2, "doc_id"), (2 * F.col("weight")).alias("size"))
     return small.unionByName(nodes).unionByName(pairs.withColumnRenamed("id", "doc_id"))
 
 
@@ -228,6 +239,31 @@ def _sets(rows: DataFrame, size: int) -> DataFrame:
     return rows.select("doc_id", "text").mapInArrow(run, "doc_id long, data binary")
 
 
+def _long_links(texts: DataFrame, cells: DataFrame, weights: DataFrame, size: int) -> DataFrame:
+    """(a, b) links between the documents of each of ``cells``, exact like those
+    within one task; no task holds two documents' sets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, chunk in text_chunks(batch):
+                for i, text in enumerate(chunk, at):
+                    found = shingle_set(text, size).view(np.int64)
+                    for k in range(0, len(found), STEP):
+                        part = found[k : k + STEP]
+                        ends = [pa.array(np.full(len(part), batch.column(c)[i].as_py())) for c in ("a", "b", "doc_id")]
+                        yield pa.RecordBatch.from_arrays([*ends, pa.array(part)], ["a", "b", "doc_id", "shingle"])
+
+    members = cells.join(weights.select("doc_id", (F.col("weight") - EACH).alias("n")), "doc_id")
+    first, second = (members.select("cell", F.col("doc_id").alias(c), F.col("n").alias(f"n_{c}")) for c in "ab")
+    near = 100 * F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    pairs = saved(first.join(second, "cell").where((F.col("a") < F.col("b")) & near).drop("cell").distinct(), "long-pairs")
+    ends = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"))
+    shingles = texts.join(ends, "doc_id").select("a", "b", "doc_id", "text").mapInArrow(run, "a long, b long, doc_id long, shingle long")
+    shared = shingles.groupBy("a", "b", "shingle").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    both = shared.groupBy("a", "b").agg(F.count("*").alias("both"))
+    return pairs.join(both, ["a", "b"]).where(100 * F.col("both") >= SIMILARITY * (F.col("n_a") + F.col("n_b") - F.col("both"))).select("a", "b")
+
+
 def near_duplicates(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``documents``.
 
@@ -250,11 +286,15 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     shared = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
     cells = saved(_cells(groups.join(shared, "component")), "cells")
 
-    wanted = cells.select("doc_id").distinct().hint("shuffle_hash")
-    texts = documents.select(F.col("doc_id").cast("long"), "text").join(wanted, "doc_id")
-    members = _sets(texts, size).join(cells, "doc_id")
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+    fitting, long = cells.where(F.col("size") <= CELL), cells.where(F.col("size") > CELL)
+    wanted = fitting.select("doc_id").distinct().hint("shuffle_hash")
+    members = _sets(texts.join(wanted, "doc_id"), size).join(fitting.drop("size"), "doc_id")
     full = members.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "data")).alias("members"))
-    links = connected(_linked(full, _alike_sets))
+    links = _linked(full, _alike_sets)
+    if long.head(1):
+        links = links.unionByName(_long_links(texts, long, firsts, size))
+    links = connected(links)
 
     classes = classes.select("set_id", "first").join(links.withColumnRenamed("member", "first"), "first", "left")
     component = F.coalesce("component", "first", "doc_id")

@@ -18,6 +18,7 @@ def expected_lines(texts):
         lines = [(i, x) for i, x in enumerate((text or "").split("\n")) if x.split()]
         windows += [(tuple(x for _, x in lines[i : i + 3]), doc, lines[i][0], lines[i + 2][0]) for i in range(len(lines) - 2)]
         windows += [((x,), doc, i, i) for i, x in lines if len(x.split()) >= line_dedup.LONG_LINE_WORDS]
+        windows += [((x, y), doc, i, j) for (i, x), (j, y) in zip(lines, lines[1:]) if len((x + " " + y).split()) >= line_dedup.LONG_LINE_WORDS]
     first, covered = {}, set()
     for key, doc, start, end in sorted(windows, key=lambda w: w[1:]):
         d, _, until = first.setdefault(key, (doc, start, end))
@@ -38,6 +39,13 @@ def test_line_dedup_matches_brute_force(make_documents, documents, odd_texts):
     assert [out[r.doc_id] for r in rows] == expected_lines([r.text for r in rows])
 
 
+def test_long_passages_on_two_lines_are_removed(make_documents):
+    long, short = prose(11, 56, 28), prose(12, 38, 19)
+    texts = [long, f"new\n{long}", f"next\n\n{long}\nend", short, f"other\n{short}"]
+    out = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(make_documents(texts)).collect()}
+    assert [out[i] for i in range(len(texts))] == [long, "new", "next\n\nend", short, f"other\n{short}"] == expected_lines(texts)
+
+
 def test_line_dedup_keeps_columns_and_empty_tables(make_documents):
     df = make_documents(["a"])
     assert line_dedup.drop_repeated_lines(df).columns == [*df.columns, "n_lines_removed"]

@@ -6,9 +6,9 @@ position; the lines under all later occurrences are removed, overlapping
 windows being merged into covered positions.  Since a removed line always has
 an equal line earlier in the corpus, no line disappears altogether.
 
-A line as long as a passage (40 words by default) is a window of its own, so
-long passages are found however few line breaks they have.  Lines without a
-word are neither compared nor removed.
+One line, or two consecutive ones, that hold as many words as a passage (40 by
+default) are a window too, so long passages are found however few line breaks
+they have.  Lines without a word are neither compared nor removed.
 """
 
 from __future__ import annotations
@@ -37,18 +37,25 @@ def _digest(*parts: Column) -> Column:
 def line_windows(documents: DataFrame, long_line_words: int = LONG_LINE_WORDS) -> DataFrame:
     """(doc_id, at, until, digest): each window with its first and last line."""
 
-    def windows(lines: Column) -> Column:
-        three = F.transform(
-            F.when(F.size(lines) >= WINDOW, F.sequence(F.lit(0), F.size(lines) - WINDOW)).otherwise(F.array().cast("array<int>")),
+    def long(text: Column) -> Column:
+        return text.rlike(f"^\\s*+(?:\\S++\\s++){{{long_line_words - 1}}}\\S")
+
+    def runs(lines: Column, n: int) -> Column:
+        """The windows of ``n`` lines; shorter ones than ``WINDOW`` only where they are long."""
+        starts = F.when(F.size(lines) >= n, F.sequence(F.lit(0), F.size(lines) - n)).otherwise(F.array().cast("array<int>"))
+        if n < WINDOW:
+            starts = F.filter(starts, lambda i: long(F.concat_ws(" ", *[lines[i + k]["line"] for k in range(n)])))
+        return F.transform(
+            starts,
             lambda i: F.struct(
                 lines[i]["at"].alias("at"),
-                lines[i + (WINDOW - 1)]["at"].alias("until"),
-                _digest(*[lines[i + k]["line"] for k in range(WINDOW)]).alias("digest"),
+                lines[i + (n - 1)]["at"].alias("until"),
+                _digest(*[lines[i + k]["line"] for k in range(n)]).alias("digest"),
             ),
         )
-        long = F.filter(lines, lambda x: x["line"].rlike(f"^(?:\\S*+\\s++){{{long_line_words - 1}}}\\S"))
-        alone = F.transform(long, lambda x: F.struct(x["at"].alias("at"), x["at"].alias("until"), _digest(x["line"]).alias("digest")))
-        return F.concat(three, alone)
+
+    def windows(lines: Column) -> Column:
+        return F.concat(*[runs(lines, n) for n in range(1, WINDOW + 1)])
 
     found = F.explode(F.flatten(F.transform(F.array(_lines(F.col("text"))), windows)))
     return documents.where(F.col("doc_id").isNotNull()).select("doc_id", found.alias("w")).select("doc_id", "w.*")

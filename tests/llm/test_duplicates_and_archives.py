@@ -65,6 +65,19 @@ def test_long_documents_are_linked(make_documents, monkeypatch):
     assert found_groups(make_documents(texts)) == expected_groups(dict(enumerate(texts)))
 
 
+def test_single_links_among_pages_of_one_template(make_documents, monkeypatch):
+    """Made-up pages share 75 % of their shingles with all others, and 83 % with one."""
+    template = prose(60, 243)
+    own = lambda name, words: " ".join(f"{name}-{k}" for k in range(words))
+    texts = [f"{template} {own(f'pair{i // 2}', 14)} {own(f'page{i}', 26)}" for i in range(200)]
+    monkeypatch.setattr(near_duplicates, "NODE", 16)
+    monkeypatch.setattr(near_duplicates, "CELL", 12_000)
+    expected = expected_groups(dict(enumerate(texts)))
+    assert len({group for _, group in expected.values()}) == 100
+    found = found_groups(make_documents(texts))
+    assert sum(found[i] == expected[i] for i in expected) >= 0.97 * len(texts)
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 102), (101, 103), (200, 200)]
     out = components.connected(spark.createDataFrame(links, "a long, b long"))

@@ -5,7 +5,9 @@ its minwise tokens: for each of ``TOKENS`` random orders, the first of its
 shingles.  Several independent trees branch all documents by these tokens, one
 more token per level, until a node is small.  Similar documents choose the same
 path with a probability that their similarity sets, so enough trees bring
-nearly every similar pair together in some small node.
+nearly every similar pair together in some small node.  The deeper the trees get,
+the more of them that takes: documents in deep nodes get further trees, with
+fresh tokens, until ``RECALL`` is met or comparing them all costs no more.
 
 Small nodes are compared exhaustively by their tokens.  Documents that this
 joins form a candidate group, and all links inside it are confirmed on the full
@@ -19,7 +21,10 @@ Documents with equal sets are one from the start, so copies cost nothing.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
+from functools import cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +38,9 @@ from vaxatlas.sources.storage import saved
 SHINGLE = 5
 SIMILARITY = 80  # percent
 TOKENS = 64
-TREES = 16
+TREES = 16  # in each round
+#: Least chance that two documents just similar enough meet in some node.
+RECALL = 0.95
 FIRST_LEVEL = 2  # tokens of the shortest path
 #: Largest node that is compared by tokens, in documents.
 NODE = 1024
@@ -84,10 +91,10 @@ def shingle_set(text: bytes, size: int = SHINGLE) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
-def minwise_tokens(shingles: np.ndarray) -> np.ndarray:
+def minwise_tokens(shingles: np.ndarray, orders: np.ndarray = ORDERS) -> np.ndarray:
     least = np.full(TOKENS, np.iinfo(np.uint64).max)
     for at in range(0, len(shingles), STEP):
-        least = np.minimum(least, (shingles[at : at + STEP] * ORDERS[:, None]).min(axis=1))
+        least = np.minimum(least, (shingles[at : at + STEP] * orders[:, None]).min(axis=1))
     return (least >> np.uint64(32)).astype(np.uint32)
 
 
@@ -109,36 +116,84 @@ def describe(documents: DataFrame, size: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, set_id binary, tokens binary")
 
 
+def _place(tree, level: int):
+    """Which token a tree branches by at a level: each tree uses all of them, in
+    an order of its own."""
+    return (tree + TREES * level + 5 * (level // (TOKENS // TREES))) % TOKENS
+
+
 def _token(tree: Column, level: int) -> Column:
-    """The token that a tree branches by at a level: each tree uses all of them,
-    in an order of its own."""
-    place = (tree + TREES * level + 5 * (level // (TOKENS // TREES))) % TOKENS
-    return F.substring("tokens", place * 4 + 1, F.lit(4))
+    return F.substring("tokens", _place(tree, level) * 4 + 1, F.lit(4))
+
 
+@cache
+def _missed() -> list[float]:
+    """By depth: the share of pairs just similar enough that part earlier in all
+    trees of a round, from simulated tokens."""
+    same = np.random.default_rng(21).random((10_000, TOKENS)) < SIMILARITY / 100
+    paths = [same[:, [_place(tree, i) for i in range(TOKENS)]] for tree in range(TREES)]
+    longest = np.max([np.logical_and.accumulate(p, axis=1).sum(axis=1) for p in paths], axis=0)
+    return [float(np.mean(longest < depth)) for depth in range(TOKENS + 1)]
 
-def branch(documents: DataFrame, weight: str, limit: int) -> DataFrame:
+
+def branch(documents: DataFrame, limit: int) -> tuple[DataFrame, DataFrame | None]:
     """(node, doc_id, size) of the smallest trees whose leaves weigh up to
-    ``limit`` or hold a few documents; ``size`` is the leaf's weight.
+    ``limit`` or hold a few documents, ``size`` being the leaf's weight; and a
+    row (doc_id) for every level that a document went beyond the first one.
 
-    Leaves with a single document are left out.  ``documents`` (doc_id, tokens,
-    weight) must differ in their tokens; a leaf that no token splits any more
-    stays whole.
+    ``documents`` has doc_id, tokens, weight and part.  Nodes within one part are
+    left out: their documents are joined already.
     """
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
-    rows = documents.select("doc_id", "tokens", F.col(weight).alias("weight"), trees)
+    rows = documents.select("doc_id", "tokens", "weight", "part", trees)
     path = F.xxhash64("tree", *[_token(F.col("tree"), i) for i in range(FIRST_LEVEL)])
-    rows, leaves = rows.select("doc_id", "weight", "tree", path.alias("node")), None
+    rows, leaves, deep = rows.select("doc_id", "weight", "part", "tree", path.alias("node")), None, None
     for level in range(FIRST_LEVEL, TOKENS + 1):
-        sizes = saved(rows.groupBy("node").agg(F.count("*").alias("n"), F.sum("weight").alias("size")).where("n > 1"), "nodes")
-        done = (F.col("size") <= limit) | (F.col("n") <= FEW) | F.lit(level == TOKENS)
+        sizes = rows.groupBy("node").agg(F.count("*").alias("n"), F.sum("weight").alias("size"), F.min("part").alias("low"), F.max("part").alias("high"))
+        sizes = saved(sizes.where("low < high").drop("low", "high"), "nodes")
+        done = (F.col("size") <= limit) | (F.col("n") <= FEW)
         found = rows.join(sizes.where(done), "node").select("node", "doc_id", "size")
         leaves = found if leaves is None else leaves.unionByName(found)
-        if not sizes.where(~done).head(1):
+        if level == TOKENS or not sizes.where(~done).head(1):
             break
         deeper = rows.join(sizes.where(~done).select("node"), "node").join(documents.select("doc_id", "tokens"), "doc_id")
         node = F.xxhash64("node", _token(F.col("tree"), level)).alias("node")
-        rows = saved(deeper.select("doc_id", "weight", "tree", node), "branches")
-    return leaves
+        rows = saved(deeper.select("doc_id", "weight", "part", "tree", node), "branches")
+        deep = rows.select("doc_id") if deep is None else deep.unionByName(rows.select("doc_id"))
+    return leaves, deep
+
+
+def _all_pairs(documents: DataFrame, blocks: int) -> DataFrame:
+    """Nodes like those of ``branch`` in which every two documents meet."""
+    own, other = F.pmod(F.xxhash64("doc_id"), F.lit(blocks)), F.col("other")
+    rows = documents.select("doc_id", "weight", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other"))
+    rows = rows.select("doc_id", "weight", F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("node"))
+    return rows.join(rows.groupBy("node").agg(F.sum("weight").alias("size")), "node").select("node", "doc_id", "size")
+
+
+def _joined(documents: DataFrame, limit: int, link: Callable, fresh: Callable) -> DataFrame:
+    """The links (a, b) that ``link`` finds in nodes where similar documents meet.
+
+    ``documents`` (doc_id, tokens, weight) must differ in their tokens; ``fresh``
+    gives them new ones for every further round of trees.
+    """
+    rows, links = documents.withColumns({"part": F.col("doc_id"), "missed": F.lit(1.0)}), None
+    for trees in count(TREES, TREES):
+        leaves, deep = branch(rows, limit)
+        found = saved(link(leaves), "found-links")
+        links = found if links is None else links.unionByName(found)
+        if deep is None:
+            return links
+        depth = F.ceil(FIRST_LEVEL + F.col("count") / TREES).cast("int")
+        missed = F.col("missed") * F.array(*map(F.lit, _missed()))[depth]
+        left = rows.join(deep.groupBy("doc_id").count(), "doc_id").select("doc_id", "weight", missed.alias("missed"))
+        left = saved(left.where(F.col("missed") > 1 - RECALL), "unmet")
+        blocks = math.ceil(4 * (left.agg(F.sum("weight")).first()[0] or 0) / limit)
+        if blocks <= trees:  # each document would be in as many nodes as the trees had
+            return links.unionByName(link(_all_pairs(left, blocks))) if blocks else links
+        parts = connected(links).withColumnRenamed("member", "doc_id")
+        rows = fresh(left.select("doc_id"), trees).join(left, "doc_id").join(parts, "doc_id", "left")
+        rows = saved(rows.withColumn("part", F.coalesce("component", "doc_id")).drop("component"), "fresh-tokens")
 
 
 def _stars(linked: np.ndarray, ids: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -195,38 +250,39 @@ def _linked(groups: DataFrame, alike) -> DataFrame:
     return groups.select("members").mapInArrow(run, "a long, b long")
 
 
-def _candidates(heads: DataFrame) -> DataFrame:
+def _candidates(heads: DataFrame, fresh: Callable) -> DataFrame:
     """(member, component) of the groups that token comparisons join."""
-    leaves = branch(heads.withColumn("one", F.lit(1)), "one", NODE)
-    # Trees often gather the same documents; equal nodes are compared once.
-    nodes = leaves.groupBy("node").agg(F.array_sort(F.collect_list("doc_id")).alias("ids")).groupBy("ids").agg(F.min("node").alias("node"))
-    members = nodes.select("node", F.explode("ids").alias("doc_id")).join(heads.select("doc_id", F.col("tokens").alias("data")), "doc_id")
-    groups = members.groupBy("node").agg(F.collect_list(F.struct("doc_id", "data")).alias("members"))
-    return connected(_linked(groups, _alike_tokens))
 
+    def link(leaves: DataFrame) -> DataFrame:
+        # Trees often gather the same documents; equal nodes are compared once.
+        nodes = leaves.groupBy("node").agg(F.array_sort(F.collect_list("doc_id")).alias("ids")).groupBy("ids").agg(F.min("node").alias("node"))
+        members = nodes.select("node", F.explode("ids").alias("doc_id")).join(heads.select("doc_id", F.col("tokens").alias("data")), "doc_id")
+        return _linked(members.groupBy("node").agg(F.collect_list(F.struct("doc_id", "data")).alias("members")), _alike_tokens)
 
-def _cells(groups: DataFrame) -> DataFrame:
-    """(doc_id, cell, size): the documents to confirm together, and their weight.
+    return connected(_joined(heads.withColumn("weight", F.lit(1)), NODE, link, fresh))
 
-    ``groups`` (doc_id, head, component, tokens, weight) fit one cell each;
-    larger ones are branched, and documents with equal tokens meet their head.
-    Only cells of a few long documents weigh more than ``CELL``.
-    """
 
-    def cell(kind: int, key: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key")).alias("cell")
+def _cell(kind: int, key: str) -> Column:
+    return F.struct(F.lit(kind).alias("kind"), F.col(key).alias("key")).alias("cell")
 
+
+def _cells(groups: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """(doc_id, cell, size): the documents to confirm together, and their weight;
+    and the documents of larger groups, which have to be branched.
+
+    ``groups`` (doc_id, head, component, tokens, weight) fit one cell each; in
+    larger ones, documents with equal tokens meet their head.
+    """
     sizes = groups.groupBy("component").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
     sized = saved(groups.join(sizes, "component"), "groups")
     whole = (F.col("size") <= CELL) | (F.col("n") <= FEW)
-    small = sized.where(whole).select("doc_id", cell(0, "component"), "size")
-    large = sized.where(~whole).drop("size", "n")
+    small = sized.where(whole).select("doc_id", _cell(0, "component"), "size")
+    large = sized.where(~whole)
     if not large.head(1):
-        return small
-    nodes = branch(large.where("doc_id = head"), "weight", CELL).select("doc_id", cell(1, "node"), "size")
+        return small, None
     # Texts with equal tokens are about equally long.
-    pairs = large.where("doc_id != head").select(F.explode(F.array("doc_id", "head")).alias("id"), cell(2, "doc_id"), (2 * F.col("weight")).alias("size"))
-    return small.unionByName(nodes).unionByName(pairs.withColumnRenamed("id", "doc_id"))
+    pairs = large.where("doc_id != head").select(F.explode(F.array("doc_id", "head")).alias("id"), _cell(2, "doc_id"), (2 * F.col("weight")).alias("size"))
+    return small.unionByName(pairs.withColumnRenamed("id", "doc_id")), large.where("doc_id = head").select("doc_id", "tokens", "weight")
 
 
 def _sets(rows: DataFrame, size: int) -> DataFrame:
@@ -280,20 +336,36 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     tied = classes.groupBy("tokens").agg(F.min("first").alias("head"))
     firsts = saved(classes.join(tied, "tokens").select(F.col("first").alias("doc_id"), "head", "tokens", (F.col("n_shingles") + EACH).alias("weight")), "firsts")
 
+    texts = documents.select(F.col("doc_id").cast("long"), "text")
+
+    def fresh(ids: DataFrame, seed: int) -> DataFrame:
+        orders = np.random.default_rng([20, seed]).integers(0, 1 << 63, TOKENS, np.uint64) * np.uint64(2) + np.uint64(1)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for at, chunk in text_chunks(batch):
+                    tokens = pa.array([minwise_tokens(shingle_set(x, size), orders).tobytes() for x in chunk], pa.binary())
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(chunk)), tokens], ["doc_id", "tokens"])
+
+        return texts.join(ids, "doc_id").select("doc_id", "text").mapInArrow(run, "doc_id long, tokens binary").dropDuplicates(["doc_id"])
+
+    def confirmed(cells: DataFrame) -> DataFrame:
+        cells = saved(cells, "cells")
+        fitting, long = cells.where(F.col("size") <= CELL), cells.where(F.col("size") > CELL)
+        wanted = fitting.select("doc_id").distinct().hint("shuffle_hash")
+        members = _sets(texts.join(wanted, "doc_id"), size).join(fitting.drop("size"), "doc_id")
+        full = members.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "data")).alias("members"))
+        links = _linked(full, _alike_sets)
+        return links.unionByName(_long_links(texts, long, firsts, size)) if long.head(1) else links
+
     heads = firsts.where("doc_id = head").select("doc_id", "tokens")
-    joined = _candidates(heads).select(F.col("member").alias("head"), "component")
+    joined = _candidates(heads, fresh).select(F.col("member").alias("head"), "component")
     groups = firsts.join(joined, "head", "left").withColumn("component", F.coalesce("component", "head"))
     shared = groups.groupBy("component").agg(F.count("*").alias("n")).where("n > 1").select("component")
-    cells = saved(_cells(groups.join(shared, "component")), "cells")
-
-    texts = documents.select(F.col("doc_id").cast("long"), "text")
-    fitting, long = cells.where(F.col("size") <= CELL), cells.where(F.col("size") > CELL)
-    wanted = fitting.select("doc_id").distinct().hint("shuffle_hash")
-    members = _sets(texts.join(wanted, "doc_id"), size).join(fitting.drop("size"), "doc_id")
-    full = members.groupBy("cell").agg(F.collect_list(F.struct("doc_id", "data")).alias("members"))
-    links = _linked(full, _alike_sets)
-    if long.head(1):
-        links = links.unionByName(_long_links(texts, long, firsts, size))
+    cells, large = _cells(groups.join(shared, "component"))
+    links = confirmed(cells)
+    if large is not None:
+        links = links.unionByName(_joined(large, CELL, lambda leaves: confirmed(leaves.select("doc_id", _cell(1, "node"), "size")), fresh))
     links = connected(links)
 
     classes = classes.select("set_id", "first").join(links.withColumnRenamed("member", "first"), "first", "left")

@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaxatlas.llm import bpe, licenses, line_dedup, line_labels, mixing, near_duplicates, quality, secrets, warc
+from vaxatlas.llm import bpe, licenses, line_dedup, line_labels, mixing, near_duplicates, quality, secrets, token_files, warc
 from vaxatlas.sources.storage import new_folder
 from vaxatlas.sources.tables import read_table
 
@@ -107,3 +107,11 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     warc.write_archives(read_table(spark, folder, "pages"), archives, date="2024-01-01T00:00:00Z")
     columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
     return warc.read_archives(spark, archives).select(*columns)
+
+
+def token_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, length and checksum of every document's token ids, written to files and read back."""
+    files = new_folder(spark, "token-files")
+    token_files.write_tokens(read_table(spark, folder, "documents"), files, tokenizer_file())
+    tokens = token_files.read_tokens(spark, files)
+    return tokens.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))

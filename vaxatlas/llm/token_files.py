@@ -37,7 +37,7 @@ HEAD = struct.Struct("<4s5I")
 TABLE = np.dtype([("doc_id", "<i8"), ("n", "<u4"), ("marks", "u1")])
 CONTINUED, NAMELESS = 1, 2
 #: Ids in a block, and in a run of blocks before a file may end.
-BLOCK, RUN = 1 << 20, 1 << 22
+BLOCK, RUN = 1 << 22, 1 << 22
 RUNS_PER_FILE = 8
 #: Ends every document.
 END = 2
@@ -52,12 +52,15 @@ def _words(vocabulary: str) -> Cache:
     tokenizer = Tokenizer.from_str(vocabulary)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    model = tokenizer.model
 
     def encode(word: bytes) -> bytes:
         # Punctuation after a letter is a token of its own, so fewer words are new.
         plain = word.rstrip(b".,;:!?")
         if plain != word and plain[-1:].isalpha():
             return known[plain] + known[word[len(plain) :]]
+        if word.isalpha() and word.islower():  # ASCII letters, which nothing changes before the model
+            return np.array([token.id for token in model.tokenize(word.decode())], "<u4").tobytes()
         return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
 
     known = Cache(encode)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vaxatlas.constants import CUTOFF, EXPORT_K, REPORT_K
 from vaxatlas.functions import scalar as fx
 from vaxatlas.operators import aggregates, filters, ordering
-from vaxatlas.plans import cleaning, datasets, quality, refresh, reports
+from vaxatlas.plans import cleaning, datasets, epidemics, history, matching, medians, preview, quality, refresh, reports, uncertainty
 from vaxatlas.plans.datasets import Model
 from vaxatlas.plans.views import define_views
 from vaxatlas.schemas import FEED
@@ -639,3 +639,68 @@ def hesitancy_outcome_correlation(spark: SparkSession, folder: str) -> DataFrame
 def latest_state_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reported counters per state name beside the after-cutoff maxima."""
     return reports.latest_state_totals(read_feed(spark, folder))
+
+
+# The feed over time -------------------------------------------------------------
+
+
+def totals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Each state's greatest totals as they stood on every day on which it reported."""
+    return history.totals_as_known(scan_delimited(spark, folder))
+
+
+def _repaired_days(spark: SparkSession, folder: str, reported: str) -> DataFrame:
+    """Feed rows that meet ``reported``, with repaired state names."""
+    feed = read_feed(spark, folder)
+    return cleaning.repair_feed(feed.where(reported), cleaning.name_repairs(feed, read_population(spark, folder)))
+
+
+def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The periods for which a state reported neither cases nor deaths."""
+    days = _repaired_days(spark, folder, "tot_cases IS NOT NULL OR tot_death IS NOT NULL")
+    return history.reporting_gaps(days.select("state_name", "submission_date"))
+
+
+def monthly_medians(spark: SparkSession, folder: str, parts: int = 3) -> DataFrame:
+    """Each state's median counters per month, from feed files added in ``parts`` loads."""
+    stored = new_folder(spark, "monthly-medians")
+    lines = read_lines(spark, folder, "state_deaths_cases")
+    for part in range(parts):
+        own = lines.where(F.pmod(F.xxhash64("file_name"), F.lit(parts)) == part)
+        medians.add_to_medians(loads.parse_delivery(own, "state_deaths_cases"), stored)
+    return medians.monthly_medians(spark, stored)
+
+
+def epidemic_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """When each state's epidemic sped up or slowed down."""
+    return epidemics.epidemic_phases(_repaired_days(spark, folder, "tot_cases IS NOT NULL"))
+
+
+def similar_epidemics(spark: SparkSession, folder: str) -> DataFrame:
+    """States grouped by the course of their epidemic."""
+    return epidemics.similar_epidemics(_repaired_days(spark, folder, "tot_cases IS NOT NULL"), read_population(spark, folder))
+
+
+# Before and beside the reports ---------------------------------------------------
+
+
+def match_county_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the survey with misspelt keys replaced; returns the keys and their counties."""
+    database, root = _database(spark, "match")
+    population, survey = read_population(spark, folder), read_survey(spark, folder)
+    matches = catalog.replace_table(spark, matching.match_counties(population, survey), "county_matches", root, database)
+    catalog.replace_table(spark, matching.repair_matched(survey, matches), "vaccine_hesitancy", root, database)
+    return matches
+
+
+def finding_intervals(spark: SparkSession, folder: str, seed: int = 1) -> DataFrame:
+    """95 % intervals of each state's hesitancy and of its correlation with outcomes."""
+    m = model(spark, folder)
+    outcomes = datasets.join_outcomes_rates(m.state_per_100k, m.state_rates)
+    return uncertainty.finding_intervals(m.county_hesitancy, outcomes, seed)
+
+
+def preview_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """What the delivered files would change in the county and state reports."""
+    delivered = [loads.parse_delivery(read_lines(spark, folder, name), name) for name in refresh.INPUT_ORDER]
+    return preview.preview_delivery(model(spark, folder), Model(*delivered))

@@ -10,8 +10,6 @@ Lookup values are bound as literals, never spliced into SQL text.
 from __future__ import annotations
 
 import datetime
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -22,6 +20,7 @@ from vaxatlas.operators.aggregates import matched_rollup, weighted_rate
 from vaxatlas.operators.filters import filter_after_date, filter_by_key
 from vaxatlas.operators.ordering import ranked
 from vaxatlas.plans import datasets
+from vaxatlas.plans.history import COUNTERS, last_submissions, present
 from vaxatlas.sources.storage import saved
 
 # The two hesitancy measures a ranking can order by, with their report column.
@@ -281,17 +280,19 @@ def daily_incidence(submissions: DataFrame, days: int = AVERAGE_DAYS) -> DataFra
     ``submissions`` are parsed feed lines with their file and line.  The last one
     to arrive for a state and day counts: that of the last file by name, then of
     the last line.  Those without a name, a day or either total are ignored.
+    """
+    complete = present("submission_date", "state_name", *COUNTERS)
+    return incidence(last_submissions(submissions, complete), days)
+
+
+def incidence(series: DataFrame, days: int = AVERAGE_DAYS) -> DataFrame:
+    """Changes and averages of ``series`` (state, day, tot_cases, tot_death), one row per state and day.
 
     ``new_cases`` and ``new_deaths`` are the change since the state's previous
     day that has a row, negative after a correction.  The averages per day go back
     to the latest row at least ``days`` days earlier.
     """
-    counters = ["tot_cases", "tot_death"]
-    # Incomplete rows leave after the aggregation: a filter before it would parse every line again.
-    complete = reduce(and_, [F.col(c).isNotNull() for c in ("submission_date", "state_name", *counters)])
-    last = F.max(F.when(complete, F.struct("file_name", "line_no", *counters))).alias("last")
-    series = submissions.groupBy(F.col("state_name").alias("state"), F.col("submission_date").alias("day")).agg(last)
-    series = series.where("last IS NOT NULL").select("state", "day", *[f"last.{c}" for c in counters], F.unix_date("day").alias("at"))
+    series = series.select("state", "day", *COUNTERS, F.unix_date("day").alias("at"))
     by_day = Window.partitionBy("state").orderBy("at")
     earlier = by_day.rangeBetween(Window.unboundedPreceding, -days)
 
@@ -304,7 +305,7 @@ def daily_incidence(submissions: DataFrame, days: int = AVERAGE_DAYS) -> DataFra
     return series.select(
         "state",
         "day",
-        *counters,
+        *COUNTERS,
         new("tot_cases").alias("new_cases"),
         new("tot_death").alias("new_deaths"),
         per_day("tot_cases").alias("cases_per_day"),

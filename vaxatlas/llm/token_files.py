@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vaxatlas.llm import range_coder
-from vaxatlas.llm.bpe import Cache
+from vaxatlas.llm.bpe import byte_letters
 from vaxatlas.llm.shared import text_chunks
 from vaxatlas.sources.storage import saved
 
@@ -41,30 +41,49 @@ BLOCK, RUN = 1 << 22, 1 << 22
 RUNS_PER_FILE = 8
 #: Ends every document.
 END = 2
+#: Words that a worker remembers at most, about 200 bytes each.
+KNOWN = 1_000_000
+#: Letters below this one have no other form that means the same.
+PLAIN = "\u0250"
 
 
-@lru_cache(maxsize=1)
-def _words(vocabulary: str) -> Cache:
-    """Ids (4 bytes each) of every word met so far, by its UTF-8 bytes."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(vocabulary)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    model = tokenizer.model
-
-    def encode(word: bytes) -> bytes:
-        # Punctuation after a letter is a token of its own, so fewer words are new.
+class Words(dict):
+    """Ids (4 bytes each) of every word met so far, by its UTF-8 bytes.
+
+    It starts again when full, so memory is bounded.
+    """
+
+    def __init__(self, vocabulary: str) -> None:
+        super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(vocabulary)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+
+    def __missing__(self, word: bytes) -> bytes:
         plain = word.rstrip(b".,;:!?")
-        if plain != word and plain[-1:].isalpha():
-            return known[plain] + known[word[len(plain) :]]
-        if word.isalpha() and word.islower():  # ASCII letters, which nothing changes before the model
-            return np.array([token.id for token in model.tokenize(word.decode())], "<u4").tobytes()
-        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    known = Cache(encode)
-    return known
+        if plain != word and plain[-1:].isalpha():  # punctuation after a letter is a token of its own
+            return self[plain] + self[word[len(plain) :]]
+        if len(self) >= KNOWN:
+            self.clear()
+        text = word.decode()
+        lower = text.lower()
+        if lower.isalpha() and (lower.isascii() or max(lower) < PLAIN):  # one run of letters goes to the model as it is
+            spelt = lower if lower.isascii() else "".join([self.letters[b] for b in lower.encode()])
+            found = [token.id for token in self.model.tokenize(spelt)]
+        else:
+            found = self.tokenizer.encode(text, add_special_tokens=False).ids
+        ids = self[word] = struct.pack(f"<{len(found)}I", *found)
+        return ids
+
+
+@lru_cache(maxsize=1)
+def _words(vocabulary: str) -> Words:
+    return Words(vocabulary)
 
 
 def _block(ids: np.ndarray, table: list[tuple[int, int, int]]) -> bytes:

@@ -78,6 +78,33 @@ def test_single_links_among_pages_of_one_template(make_documents, monkeypatch):
     assert sum(found[i] == expected[i] for i in expected) >= 0.97 * len(texts)
 
 
+@pytest.mark.parametrize("twins", [2, 40])
+def test_documents_linked_only_to_a_token_twin(make_documents, monkeypatch, twins):
+    """Made-up texts in one large group.  Some differ from the first by words that no
+    minwise token falls on, and the last one is similar enough to one of these only."""
+    base, size = [f"word{i}" for i in range(3000)], 4
+    tokens = lambda words: near_duplicates.minwise_tokens(near_duplicates.shingle_set(" ".join(words).encode(), size)).tobytes()
+    near = []
+    for k in range(0, 3000, 7):
+        changed = [*base[:k], f"twin{k}", *base[k + 1 :]]
+        if tokens(changed) == tokens(base) and len(near) < twins:
+            near.append(changed)
+    assert len(near) == twins
+    sets = [near_duplicates.shingle_set(" ".join(w).encode(), size) for w in (base, near[-1])]
+    alike = lambda a, b: len(np.intersect1d(a, b)) / len(np.union1d(a, b))
+    # More and more of the last twin's end is replaced until it is just similar enough to the twin, and not to the first.
+    for n in range(300, 400):
+        last = [*near[-1][:-n], *(f"own{i}" for i in range(n))]
+        found = near_duplicates.shingle_set(" ".join(last).encode(), size)
+        if alike(found, sets[1]) >= 0.8 > alike(found, sets[0]):
+            break
+    else:
+        pytest.fail("no text is similar to the twin alone")
+    texts = [" ".join(w) for w in (base, *near, last)] + [" ".join([*base[:-i], *["x"] * i]) for i in range(3, 60, 4)]
+    monkeypatch.setattr(near_duplicates, "CELL", 24_000)
+    assert found_groups(make_documents(texts)) == expected_groups(dict(enumerate(texts)))
+
+
 def test_connected_components(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (103, 102), (101, 103), (200, 200)]
     out = components.connected(spark.createDataFrame(links, "a long, b long"))

@@ -174,10 +174,11 @@ def _all_pairs(documents: DataFrame, blocks: int) -> DataFrame:
 def _joined(documents: DataFrame, limit: int, link: Callable, fresh: Callable) -> DataFrame:
     """The links (a, b) that ``link`` finds in nodes where similar documents meet.
 
-    ``documents`` (doc_id, tokens, weight) must differ in their tokens; ``fresh``
-    gives them new ones for every further round of trees.
+    ``documents`` has doc_id, tokens, weight and part, and documents with equal tokens
+    are of one part; ``fresh`` gives them new tokens for every further round of trees.
     """
-    rows, links = documents.withColumns({"part": F.col("doc_id"), "missed": F.lit(1.0)}), None
+    rows, links = documents.withColumn("missed", F.lit(1.0)), None
+    tied = documents.where("doc_id != part").select(F.col("doc_id").alias("a"), F.col("part").alias("b"))
     for trees in count(TREES, TREES):
         leaves, deep = branch(rows, limit)
         found = saved(link(leaves), "found-links")
@@ -191,7 +192,7 @@ def _joined(documents: DataFrame, limit: int, link: Callable, fresh: Callable) -
         blocks = math.ceil(4 * (left.agg(F.sum("weight")).first()[0] or 0) / limit)
         if blocks <= trees:  # each document would be in as many nodes as the trees had
             return links.unionByName(link(_all_pairs(left, blocks))) if blocks else links
-        parts = connected(links).withColumnRenamed("member", "doc_id")
+        parts = connected(links.unionByName(tied)).withColumnRenamed("member", "doc_id")
         rows = fresh(left.select("doc_id"), trees).join(left, "doc_id").join(parts, "doc_id", "left")
         rows = saved(rows.withColumn("part", F.coalesce("component", "doc_id")).drop("component"), "fresh-tokens")
 
@@ -259,7 +260,7 @@ def _candidates(heads: DataFrame, fresh: Callable) -> DataFrame:
         members = nodes.select("node", F.explode("ids").alias("doc_id")).join(heads.select("doc_id", F.col("tokens").alias("data")), "doc_id")
         return _linked(members.groupBy("node").agg(F.collect_list(F.struct("doc_id", "data")).alias("members")), _alike_tokens)
 
-    return connected(_joined(heads.withColumn("weight", F.lit(1)), NODE, link, fresh))
+    return connected(_joined(heads.select("doc_id", "tokens", F.lit(1).alias("weight"), F.col("doc_id").alias("part")), NODE, link, fresh))
 
 
 def _cell(kind: int, key: str) -> Column:
@@ -271,7 +272,10 @@ def _cells(groups: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     and the documents of larger groups, which have to be branched.
 
     ``groups`` (doc_id, head, component, tokens, weight) fit one cell each; in
-    larger ones, documents with equal tokens meet their head.
+    larger ones, documents with equal tokens meet their head.  They are branched
+    with it, too, as others may be linked to them alone.  Where they outweigh a
+    quarter of a cell, they count only that much, so that their nodes still get
+    small, and are marked as ``many``.
     """
     sizes = groups.groupBy("component").agg(F.sum("weight").alias("size"), F.count("*").alias("n"))
     sized = saved(groups.join(sizes, "component"), "groups")
@@ -282,7 +286,27 @@ def _cells(groups: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         return small, None
     # Texts with equal tokens are about equally long.
     pairs = large.where("doc_id != head").select(F.explode(F.array("doc_id", "head")).alias("id"), _cell(2, "doc_id"), (2 * F.col("weight")).alias("size"))
-    return small.unionByName(pairs.withColumnRenamed("id", "doc_id")), large.where("doc_id = head").select("doc_id", "tokens", "weight")
+    twins = large.groupBy("head").agg(F.sum("weight").alias("all"))
+    much = F.col("all") > CELL / 4
+    counted = F.when(much, F.ceil(F.col("weight") * (CELL / 4) / F.col("all"))).otherwise(F.col("weight"))
+    branched = large.join(twins, "head").select(
+        "doc_id", "tokens", counted.alias("weight"), F.col("head").alias("part"), F.when(much & (F.col("doc_id") != F.col("head")), F.col("weight")).alias("many")
+    )
+    return small.unionByName(pairs.withColumnRenamed("id", "doc_id")), saved(branched, "branched")
+
+
+def _sliced(leaves: DataFrame, many: DataFrame) -> DataFrame:
+    """``leaves`` in which documents marked as ``many`` (doc_id, many) are dealt out over
+    nodes of their own, each with all the others.
+
+    Those with equal tokens need not meet, being linked to their head already.
+    """
+    rows = leaves.join(many, "doc_id", "left")
+    slices = rows.groupBy("node").agg(F.ceil(2 * F.sum("many") / CELL).alias("slices")).where("slices > 1")
+    own = F.pmod(F.xxhash64("doc_id"), F.col("slices"))
+    every = F.when(F.col("many").isNull(), F.sequence(F.lit(0).cast("long"), F.col("slices") - 1)).otherwise(F.array(own))
+    dealt = rows.join(slices, "node", "left").select("node", "doc_id", "size", F.explode(F.coalesce(every, F.array(F.lit(0).cast("long")))).alias("slice"))
+    return dealt.select(F.xxhash64("node", "slice").alias("node"), "doc_id", "size")
 
 
 def _sets(rows: DataFrame, size: int) -> DataFrame:
@@ -365,7 +389,9 @@ def near_duplicates(documents: DataFrame, size: int = SHINGLE) -> DataFrame:
     cells, large = _cells(groups.join(shared, "component"))
     links = confirmed(cells)
     if large is not None:
-        links = links.unionByName(_joined(large, CELL, lambda leaves: confirmed(leaves.select("doc_id", _cell(1, "node"), "size")), fresh))
+        many = large.where("many IS NOT NULL").select("doc_id", "many")
+        link = lambda leaves: confirmed(_sliced(leaves, many).select("doc_id", _cell(1, "node"), "size"))
+        links = links.unionByName(_joined(large.drop("many"), CELL, link, fresh))
     links = connected(links)
 
     classes = classes.select("set_id", "first").join(links.withColumnRenamed("member", "first"), "first", "left")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import base64
 import hashlib
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -100,7 +101,7 @@ def test_documents_linked_only_to_a_token_twin(make_documents, monkeypatch, twin
             break
     else:
         pytest.fail("no text is similar to the twin alone")
-    texts = [" ".join(w) for w in (base, *near, last)] + [" ".join([*base[:-i], *["x"] * i]) for i in range(3, 60, 4)]
+    texts = [" ".join(w) for w in (base, *near, last)] + [" ".join([*base[:-i], *(f"x{i}-{k}" for k in range(i))]) for i in range(3, 60, 4)]
     monkeypatch.setattr(near_duplicates, "CELL", 24_000)
     assert found_groups(make_documents(texts)) == expected_groups(dict(enumerate(texts)))
 
@@ -117,8 +118,9 @@ def test_fingerprints_stand_edits(spark, make_documents, odd_texts):
     df = make_documents(texts)
     lexicon = fingerprints.fit_lexicon(df, 0.01, 0.9)
     pairs = df.join(make_documents(changed).select("doc_id", F.col("text").alias("changed")), "doc_id")
-    a, b = (fingerprints.fingerprint(F.col(c), lexicon) for c in ("text", "changed"))
-    rows = pairs.select("doc_id", a.alias("a"), b.alias("b")).withColumn("near", fingerprints.likeness(F.col("a"), F.col("b"))).orderBy("doc_id").collect()
+    for text, name in (("text", "a"), ("changed", "b")):
+        pairs = fingerprints.add_fingerprint(pairs, F.col(text), name, lexicon)
+    rows = pairs.select("doc_id", "a", "b").withColumn("near", fingerprints.likeness(F.col("a"), F.col("b"))).orderBy("doc_id").collect()
     prints = defaultdict(set)
     for r in rows:
         prints[texts[r.doc_id] or ""].add(r.a)
@@ -129,7 +131,33 @@ def test_fingerprints_stand_edits(spark, make_documents, odd_texts):
     others = spark.createDataFrame(list(zip([r.a for r in rows[-30:-1]], [r.a for r in rows[-29:]], strict=True)), "a string, b string")
     assert others.agg(F.avg(fingerprints.likeness(F.col("a"), F.col("b")))).first()[0] < np.mean(edits) / 2
     nothing = fingerprints.fit_lexicon(make_documents([]))
-    assert df.select(fingerprints.fingerprint(F.col("text"), nothing)).count() == len(texts)
+    assert fingerprints.add_fingerprint(df, F.col("text"), "a", nothing).select("a").distinct().count() > 5
+
+
+def test_lexicon_keeps_every_term():
+    random = np.random.default_rng(8)
+    terms = np.unique(random.integers(-(2**63), 2**63, 150_000)).tolist()
+    cells = fingerprints.lexicon_table(terms)
+    assert sorted(c for c in cells if c is not None) == terms
+    assert all(term in [cells[i] for i in fingerprints._places(term, len(cells))] for term in terms[::50])
+
+
+def test_fingerprints_use_just_the_terms_of_the_band(make_documents, odd_texts):
+    """Changing words outside the band changes no fingerprint, changing those in it does."""
+    texts = [*odd_texts, *(prose(s, 120) for s in range(70, 100))]
+    words = [set(re.split(r"[\x00-/:-`{-\x7f]+", (t or "").lower())) - {""} for t in texts]
+    shares = Counter(w for ws in words for w in ws)
+    band = {w for w, n in shares.items() if max(2, 0.1 * len(texts)) <= n <= 0.5 * len(texts)}
+    df = make_documents(texts)
+    lexicon = fingerprints.fit_lexicon(df, 0.1, 0.5)
+    assert sum(c is not None for c in lexicon.cells.first().cells) == len(band)
+    only = [" ".join(sorted(ws & band or ws, reverse=True)) for ws in words]
+    more = df.join(make_documents(only).select("doc_id", F.col("text").alias("only")), "doc_id")
+    for text, name in (("text", "a"), ("only", "b")):
+        more = fingerprints.add_fingerprint(more, F.col(text), name, lexicon)
+    rows = more.select("doc_id", "a", "b").collect()
+    assert all(r.a == r.b for r in rows)
+    assert len({r.a for r in rows}) >= len({frozenset(ws & band or ws) for ws in words}) - 1
 
 
 @pytest.mark.parametrize("least_bytes", [0, 5])

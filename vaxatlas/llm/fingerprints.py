@@ -14,10 +14,13 @@ equally well.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaxatlas.llm.shared import PUNCTUATION, let, lower_ascii, split_words
+from vaxatlas.sources.storage import saved
 
 #: Least and greatest share of the documents that hold a lexicon term.  The
 #: least one bounds the lexicon: documents with w distinct words on average have
@@ -25,9 +28,8 @@ from vaxatlas.llm.shared import PUNCTUATION, let, lower_ascii, split_words
 LEAST_SHARE, MOST_SHARE = 0.002, 0.1
 SUBSETS = 16
 TERMS_LEFT = 1.5
-#: Bytes of the lexicon's membership table: each holds the tag of one term.
-SLOTS = 1 << 17
-TAGS = bytes(range(1, 256))
+#: Cells of the lexicon's table for each term.
+CELLS = 3
 
 
 def terms(text: Column) -> Column:
@@ -35,28 +37,49 @@ def terms(text: Column) -> Column:
     return F.transform(F.array_distinct(split_words(lower_ascii(text), PUNCTUATION)), lambda w: F.xxhash64(w))
 
 
-def _slot(term: Column) -> Column:
-    return F.pmod(term, F.lit(SLOTS)).cast("int")
+@dataclass(frozen=True)
+class Lexicon:
+    """The chosen terms as a table of one row: an array of ``size`` cells."""
+
+    cells: DataFrame
+    size: int
+
+
+def _places(term: int, cells: int) -> tuple[int, int]:
+    """The two cells that may hold ``term``; ``cells`` is a power of 2."""
+    return term & (cells - 1), (term >> 32) & (cells - 1)
 
 
-def _tag(term: Column) -> Column:
-    return F.pmod(F.shiftright(term, 32), F.lit(len(TAGS))).cast("int")
+def lexicon_table(terms: list[int]) -> list[int | None]:
+    """Every term in one of its two cells; a term moves on when another takes its cell."""
+    size = 1 << max(1, len(terms) * CELLS - 1).bit_length()
+    while True:
+        cells: list[int | None] = [None] * size
+        for term in terms:
+            at = _places(term, size)[0]
+            for _ in range(100):
+                term, cells[at] = cells[at], term
+                if term is None:
+                    break
+                first, second = _places(term, size)
+                at = second if at == first else first
+            else:
+                break
+        else:
+            return cells
+        size *= 2
 
 
-def fit_lexicon(documents: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> bytes:
-    """The band's terms as a table of fixed size, small enough for query plans.
+def fit_lexicon(documents: DataFrame, least: float = LEAST_SHARE, most: float = MOST_SHARE) -> Lexicon:
+    """All terms whose share of the documents lies from ``least`` to ``most``.
 
-    Document frequencies are counted over all of ``documents``.  Of terms that
-    share a slot, the lexicon keeps one.
+    Document frequencies are counted over all of ``documents``.
     """
     rows = documents.count()
     counts = documents.select(F.explode(terms(F.col("text"))).alias("term")).groupBy("term").count()
     band = counts.where(F.col("count").between(max(2, least * rows), max(2, most * rows)))
-    kept = band.groupBy(_slot(F.col("term")).alias("slot")).agg(F.min(_tag(F.col("term"))).alias("tag"))
-    table = bytearray(SLOTS)
-    for row in kept.collect():  # at most SLOTS rows
-        table[row.slot] = TAGS[row.tag]
-    return bytes(table)
+    cells = lexicon_table(sorted(row.term for row in band.select("term").collect()))  # bounded by LEAST_SHARE
+    return Lexicon(saved(documents.sparkSession.createDataFrame([(cells,)], "cells array<long>"), "lexicon"), len(cells))
 
 
 def _short(chosen: Column) -> Column:
@@ -64,8 +87,9 @@ def _short(chosen: Column) -> Column:
     return F.when(F.size(chosen) > 0, F.substring(F.lpad(F.hex(F.xxhash64(chosen)), 16, "0"), 9, 8)).otherwise("-")
 
 
-def fingerprint(text: Column, lexicon: bytes) -> Column:
-    """The fingerprint of ``text``: its density and two hashes per subset.
+def add_fingerprint(rows: DataFrame, text: Column, name: str, lexicon: Lexicon) -> DataFrame:
+    """``rows`` with the fingerprint of ``text`` as column ``name``: its density and two
+    hashes per subset.
 
     Equal texts have equal fingerprints.  A text without lexicon terms is
     fingerprinted by all of its words.  Texts without words share one
@@ -73,7 +97,9 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
     """
 
     def known(term: Column) -> Column:
-        return F.substring(F.lit(lexicon), _slot(term) + 1, F.lit(1)) == F.substring(F.lit(TAGS), _tag(term) + 1, F.lit(1))
+        # The cells stand here once, so Spark never copies the table into rows.
+        places = F.array(term, F.shiftright(term, 32))
+        return F.exists(places, lambda at: F.coalesce(F.get(F.col("_cells"), F.pmod(at, F.lit(lexicon.size)).cast("int")) == term, F.lit(False)))
 
     def hashes(chosen: Column) -> Column:
         density = F.greatest(F.lit(0), F.floor(F.log2(F.size(chosen) / TERMS_LEFT))).cast("int")
@@ -98,7 +124,8 @@ def fingerprint(text: Column, lexicon: bytes) -> Column:
         banded = F.filter(all_terms, known)
         return let(banded, lambda b: let(F.array_sort(F.when(F.size(b) > 0, b).otherwise(all_terms)), hashes))
 
-    return let(terms(text), choose)
+    found = rows.withColumn("_cells", lexicon.cells.scalar()).withColumn(name, let(terms(text), choose))
+    return found.drop("_cells")
 
 
 def likeness(a: Column, b: Column) -> Column:

@@ -22,7 +22,7 @@ SHORT = 20_000
 
 
 def _walk(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(parts)
+    rows = pd.concat([pd.DataFrame({c: [] for c in ("item", "before", "after", "step")}), *parts])
     after = dict(zip(rows["item"], rows["after"].fillna(-1).astype("int64"), strict=True))
     step = dict(zip(rows["item"], rows["step"], strict=True))
     items, positions, at = [], [], 0

@@ -136,20 +136,19 @@ def search(index: Index, alphabet: np.ndarray, words: list[str], exact: np.ndarr
 def _search_bucket(rows: pd.DataFrame) -> pd.DataFrame:
     """(word, near, near_n) for the queries and the indexed words of one bucket."""
     indexed, asked = rows[rows["indexed"]], rows[~rows["indexed"]]
-    nothing = pd.DataFrame({"word": [], "near": [], "near_n": []})
+    words = lambda rows, at: pd.Series(rows["word"].to_numpy(object)[at], dtype=object)
     if indexed.empty or asked.empty:
-        return nothing
+        return pd.DataFrame({"word": words(asked, slice(0)), "near": words(asked, slice(0)), "near_n": np.zeros(0, np.int64)})
     alphabet = np.unique(_letters("".join(rows["spelt"])))
     index = Index(indexed["spelt"].tolist(), alphabet)
     lengths = asked["spelt"].str.len()
     exact = np.where(asked["reversed"], lengths // 2, lengths - lengths // 2)
-    step, found = max(1, STATES // (len(alphabet) + 1)), [nothing]
+    step, found = max(1, STATES // (len(alphabet) + 1)), []
     for at in range(0, len(asked), step):
-        some = asked.iloc[at : at + step]
-        a, b = search(index, alphabet, some["spelt"].tolist(), exact[at : at + step])
-        near = indexed.iloc[b]
-        found.append(pd.DataFrame({"word": some["word"].to_numpy()[a], "near": near["word"].to_numpy(), "near_n": near["n"].to_numpy()}))
-    return pd.concat(found[1:])
+        a, b = search(index, alphabet, asked["spelt"].iloc[at : at + step].tolist(), exact[at : at + step])
+        found.append((a + at, b))
+    a, b = map(np.concatenate, zip(*found, strict=True))
+    return pd.DataFrame({"word": words(asked, a), "near": words(indexed, b), "near_n": indexed["n"].to_numpy()[b]})
 
 
 def near_words(vocabulary: DataFrame, size: int = INDEX) -> DataFrame:

@@ -138,7 +138,7 @@ def similar_epidemics(feed: DataFrame, population: DataFrame) -> DataFrame:
         curves = curves.reindex(columns=range(rows["month"].min(), rows["month"].max() + 1)).sort_index().ffill(axis=1).fillna(0)
         curves = curves[curves.max(axis=1) > 0]
         if curves.empty:
-            return pd.DataFrame({"state": [], "group_id": [], "distance": []})
+            return pd.DataFrame({"state": pd.Series([], dtype=object), "group_id": np.zeros(0, int), "distance": np.zeros(0)})
         member, distance = group_curves(curves.div(curves.max(axis=1), axis=0).to_numpy())
         return pd.DataFrame({"state": curves.index, "group_id": member + 1, "distance": distance})
 

@@ -17,6 +17,7 @@ import json
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -28,6 +29,8 @@ from vaxatlas.llm.shared import CHUNK, text_chunks
 
 #: Words that a worker remembers at most, about 300 bytes each.
 CACHE_LIMIT = 500_000
+#: Characters from which a fragment's pairs are kept in a heap.
+LONG = 200
 
 
 def byte_letters() -> list[str]:
@@ -99,6 +102,8 @@ class Encoder:
         parts = list(text)
         if ends_word:
             parts[-1] += self.v.suffix
+        if len(parts) > LONG:
+            return tuple([self.v.ids[p] for p in self._merge_long(parts) if p in self.v.ids])
         rank, never = self.v.ranks.get, len(self.v.ranks)
         ranks = [rank(pair, never) for pair in zip(parts, parts[1:], strict=False)]
         while ranks and (least := min(ranks)) < never:
@@ -111,6 +116,25 @@ class Encoder:
                 ranks[i] = rank((parts[i], parts[i + 1]), never)
         return tuple([self.v.ids[p] for p in parts if p in self.v.ids])
 
+    def _merge_long(self, parts: list[str]) -> list[str]:
+        """The same with the pairs in a heap, for fragments that scanning is too slow for."""
+        rank, end = self.v.ranks.get, len(parts)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        heap = [(r, i, parts[i], parts[i + 1]) for i in range(end - 1) if (r := rank((parts[i], parts[i + 1]))) is not None]
+        heapify(heap)
+        while heap:
+            _, i, left, right = heappop(heap)
+            j = after[i]
+            if parts[i] != left or j == end or parts[j] != right:
+                continue  # one of the two has been joined to another part since
+            parts[i], parts[j], after[i] = left + right, "", after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < end and (r := rank((parts[a], parts[b]))) is not None:
+                    heappush(heap, (r, a, parts[a], parts[b]))
+        return [p for p in parts if p]
+
     def _word(self, word: str) -> tuple[int, ...]:
         """Ids of one pre-token: those of the fragments between its cuts."""
         text = "".join([self.letters[b] for b in word.encode()])
@@ -135,7 +159,14 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int32)
 
 
-_WORKER: dict[int, Encoder] = {}
+#: The encoder that this Python worker used last.
+_LATEST: list[Encoder] = []
+
+
+def _encoder(vocabulary: Vocabulary) -> Encoder:
+    if not _LATEST or _LATEST[0].v is not vocabulary:
+        _LATEST[:] = [Encoder(vocabulary)]
+    return _LATEST[0]
 
 
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -147,7 +178,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _WORKER.get(id(shared.value)) or _WORKER.setdefault(id(shared.value), Encoder(shared.value))
+        encoder = _encoder(shared.value)
         for batch in batches:
             for at, texts in text_chunks(batch):
                 ids = [encoder.encode(x.decode()) for x in texts]

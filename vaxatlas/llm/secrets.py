@@ -15,9 +15,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vaxatlas.sources.storage import path_exists
+from vaxatlas.llm.shared import let
+from vaxatlas.sources.storage import path_exists, saved
 
 SPANS = "array<struct<start: int, rule: string, until: int>>"
+#: Findings whose places are added up together.
+GROUP = 128
 LEDGER = f"blob string, rules array<string>, spans {SPANS}"
 
 
@@ -68,19 +71,28 @@ def find_spans(text: Column, rule: Rule) -> Column:
     def located(gaps: Column) -> Column:
         matches = F.regexp_extract_all(text, pattern, F.lit(0))
         checked = F.regexp_extract_all(text, pattern, F.lit(rule.group)) if rule.group else matches
-        parts = F.zip_with(
+        found = F.zip_with(
             F.zip_with(F.slice(gaps, 1, F.size(gaps) - 1), matches, lambda g, m: F.struct(F.char_length(g).alias("gap"), F.char_length(m).alias("size"))),
             checked,
             lambda x, c: F.struct(x["gap"].alias("gap"), x["size"].alias("size"), (F.char_length(c) >= rule.least).alias("counts")),
         )
+        return let(found, placed)
 
+    def placed(parts: Column) -> Column:
         def add(state: Column, x: Column) -> Column:
             start = state["at"] + x["gap"]
             until = start + x["size"]
             span = F.array(F.struct(start.alias("start"), F.lit(rule.key).alias("rule"), until.alias("until")))
             return F.struct(until.alias("at"), F.when(x["counts"], F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans"))
 
-        return F.aggregate(parts, F.struct(F.lit(0).alias("at"), nothing.alias("spans")), add, lambda s: s["spans"])
+        def add_group(state: Column, group: Column) -> Column:
+            inside = F.aggregate(group, F.struct(state["at"].alias("at"), nothing.alias("spans")), add)
+            return let(inside, lambda i: F.struct(i["at"].alias("at"), F.concat(state["groups"], F.array(i["spans"])).alias("groups")))
+
+        # Adding to an array copies it, so spans are gathered in groups.
+        groups = F.transform(F.sequence(F.lit(0), F.floor((F.size(parts) - 1) / GROUP).cast("int")), lambda i: F.slice(parts, i * GROUP + 1, F.lit(GROUP)))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("groups"))
+        return F.aggregate(groups, start, add_group, lambda s: F.flatten(s["groups"]))
 
     pieces = F.transform(F.array(F.split(text, rule.pattern, -1)), lambda gaps: F.when(F.size(gaps) > 1, located(gaps)).otherwise(nothing))
     return pieces[0]
@@ -96,19 +108,19 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = (*BA
     ignored.  Scans of one ledger must not run at the same time.
     """
     spark = versions.sparkSession
-    known = spark.read.schema(LEDGER).parquet(ledger) if path_exists(spark, ledger) else spark.createDataFrame([], LEDGER)
     text = F.coalesce("text", F.lit(""))
     wanted = F.array(*[F.lit(r.key) for r in rules])
-
-    done = known.groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
-    unseen = (
-        versions.select(F.sha2(text, 256).alias("blob"), text.alias("text"))
-        .groupBy("blob")
-        .agg(F.first("text").alias("text"))
-        .join(done, "blob", "left")
-        .select("blob", "text", F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))).alias("rules"))
-        .where(F.size("rules") > 0)
-    )
+    addressed = versions.select("path", F.sha2(text, 256).alias("blob"), text.alias("text"))
+    paths = saved(addressed.select("path", "blob"), "blobs")
+
+    texts = addressed.select("blob", "text", wanted.alias("rules"))
+    if path_exists(spark, ledger):
+        # The ledger is asked by content address, so only texts that it lacks are moved.
+        done = spark.read.schema(LEDGER).parquet(ledger).groupBy("blob").agg(F.flatten(F.collect_set("rules")).alias("done"))
+        lacking = F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))).alias("rules")
+        unseen = paths.select("blob").distinct().join(done, "blob", "left").select("blob", lacking).where(F.size("rules") > 0)
+        texts = texts.drop("rules").join(saved(unseen, "unseen-blobs"), "blob")
+    unseen = texts.groupBy("blob").agg(F.first("text").alias("text"), F.first("rules").alias("rules"))
     found = [
         F.when(F.array_contains("rules", r.key), find_spans(F.col("text"), r)).otherwise(F.array().cast(SPANS))
         for r in rules
@@ -127,6 +139,5 @@ def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = (*BA
         F.array_sort(ranked),
         lambda s: F.struct(F.substring_index(s["rule"], "@", 1).alias("kind"), s["start"].alias("start"), s["until"].alias("until")),
     )
-    paths = versions.select("path", F.sha2(text, 256).alias("blob"))
     nothing = F.array().cast("array<struct<kind: string, start: int, until: int>>")
     return paths.join(findings.select("blob", ordered.alias("spans")), "blob", "left").select("path", "blob", F.coalesce("spans", nothing).alias("spans"))

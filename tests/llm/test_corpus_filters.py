@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from vaxatlas.llm import line_dedup, mixing, quality, queries
@@ -85,6 +86,18 @@ def test_mix_of_odd_rows(make_documents, odd_texts):
     assert mixing.mix_sources(make_documents([])).count() == 0
 
 
+def test_votes_equal_a_plain_neighbour_search():
+    draw = np.random.default_rng(3)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    vectors, labels, terms = unit(draw.normal(size=(60, 4))), draw.integers(0, 2, 60).astype(float), draw.random((25, 6))
+    basis = draw.normal(size=(6, 4))
+    model = quality.LatentNeighbours(basis, vectors, labels, neighbours=7, sharpness=3)
+    for row, score in zip(unit(terms @ basis), model.scores(terms), strict=True):
+        near = sorted(((float(row @ v), y) for v, y in zip(vectors, labels, strict=True)), reverse=True)[:7]
+        weights = [max(s, 0) ** 3 for s, _ in near]
+        assert score == pytest.approx(sum(w * y for w, (_, y) in zip(weights, near, strict=True)) / sum(weights))
+
+
 def test_quality_is_learned_from_labels(spark, data_root, make_documents, odd_texts):
     folder = str(data_root / "sf0.01")
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{folder}/labels.parquet").collect()}

@@ -29,6 +29,8 @@ FEATURES = ("one", "symbols", "upper", "digits", "marks", "repeated", "same_as_l
 #: Lines of a training sequence, and the default bound on training documents.
 PIECE = 24
 SAMPLE_ROWS = 800
+#: Lines of a training document that are learned from, at most.
+SAMPLE_LINES = 100 * PIECE
 
 #: Limits of the fixed rules.
 LEAST_WORDS = 50
@@ -199,9 +201,20 @@ def train(texts: list[TextLines], labels: list[int], steps: int = 80, rate: floa
 
 
 def train_on(labelled: DataFrame) -> LineField:
-    """Train on ``labelled`` (text, label), a table the caller has bounded."""
-    rows = labelled.where("label IS NOT NULL").select("text", "label").collect()
-    return train([read_lines((r.text or "").encode()) for r in rows], [r.label for r in rows])
+    """Train on ``labelled`` (text, label), a table the caller has bounded.
+
+    Only numbers reach the driver: the features of up to ``SAMPLE_LINES`` lines a text.
+    """
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features = [read_lines(x).features[:SAMPLE_LINES].tobytes() for _, texts in text_chunks(batch) for x in texts]
+            yield pa.RecordBatch.from_arrays([batch.column("label"), pa.array(features, pa.binary())], ["label", "features"])
+
+    known = labelled.where("label IS NOT NULL").select(F.col("label").cast("int"), "text")
+    rows = known.mapInArrow(describe, "label int, features binary").collect()
+    texts = [TextLines(features=np.frombuffer(r.features).reshape(-1, len(FEATURES))) for r in rows]
+    return train(texts, [r.label for r in rows])
 
 
 RESULT = (

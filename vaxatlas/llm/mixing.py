@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from vaxatlas.llm.shared import WHITE_SPACE, split_words
 from vaxatlas.sources.storage import saved
 
-MAX_REPEATS = 1.25
+#: How often the mix reads its most repeated source.  Text read twice teaches a model nearly
+#: as much as new text does, while further repeats mainly make the corpus longer.
+MAX_REPEATS = 2.0
 BLOCKS = 1024  # per source
 STEPS_AT_ONCE = 4  # halvings of the exponent's range that one pass over the sources settles
 

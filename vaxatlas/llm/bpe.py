@@ -19,6 +19,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from heapq import heapify, heappop, heappush
 from itertools import chain
+from threading import Timer
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vaxatlas.llm.shared import CHUNK, text_chunks
 
-#: Words that a worker remembers at most, about 300 bytes each.
-CACHE_LIMIT = 500_000
+#: Words, and fragments of new words, that a worker remembers at most, about 300 bytes each.
+WORDS, FRAGMENTS = 400_000, 100_000
+#: Seconds after which a worker forgets an encoder that it no longer uses.
+REST = 5
 #: Characters from which a fragment's pairs are kept in a heap.
 LONG = 200
 
@@ -44,12 +47,12 @@ def byte_letters() -> list[str]:
 class Cache(dict):
     """Computes missing values; starts again when full, so memory is bounded."""
 
-    def __init__(self, compute) -> None:
+    def __init__(self, compute, limit: int) -> None:
         super().__init__()
-        self.compute = compute
+        self.compute, self.limit = compute, limit
 
     def __missing__(self, key):
-        if len(self) >= CACHE_LIMIT:
+        if len(self) >= self.limit:
             self.clear()
         value = self[key] = self.compute(key)
         return value
@@ -93,8 +96,8 @@ class Encoder:
         self.letters = byte_letters()
         self.words = regex.compile(vocabulary.pattern)
         self.special = regex.compile("(" + "|".join(map(regex.escape, vocabulary.special)) + ")")
-        self.fragments = Cache(self._merge)
-        self.known = Cache(self._word)
+        self.fragments = Cache(self._merge, FRAGMENTS)
+        self.known = Cache(self._word, WORDS)
 
     def _merge(self, fragment: tuple[str, bool]) -> tuple[int, ...]:
         """Join the lowest-ranked pair of neighbours, leftmost first, until none is left."""
@@ -159,13 +162,25 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.int32)
 
 
-#: The encoder that this Python worker used last.
+#: The encoder that this Python worker used last, and what will drop it.
 _LATEST: list[Encoder] = []
+_DROPS: list[Timer] = []
+
+
+def _drop_later() -> None:
+    """Workers also serve other jobs, so an encoder that rests gives its memory back."""
+    drop = Timer(REST, _LATEST.clear)
+    drop.daemon = True
+    drop.start()
+    _DROPS.append(drop)
 
 
 def _encoder(vocabulary: Vocabulary) -> Encoder:
+    while _DROPS:
+        _DROPS.pop().cancel()
     if not _LATEST or _LATEST[0].v is not vocabulary:
-        _LATEST[:] = [Encoder(vocabulary)]
+        _LATEST.clear()  # before the next one takes up memory
+        _LATEST.append(Encoder(vocabulary))
     return _LATEST[0]
 
 
@@ -185,6 +200,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, len(ids)), lists], ["doc_id", "ids"])
+        _drop_later()
 
     kind = documents.schema["doc_id"].dataType.simpleString()
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>")

@@ -25,8 +25,10 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vaxatlas.llm.shared import CHUNK, text_chunks
+from vaxatlas.llm.shared import text_chunks
+from vaxatlas.sources.storage import saved
 
 #: Words, and fragments of new words, that a worker remembers at most, about 300 bytes each.
 WORDS, FRAGMENTS = 400_000, 100_000
@@ -209,21 +211,16 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """(doc_id, ids, decoded): the tokens' strings joined by single spaces, as a
     vocabulary without a decoder of its own defines it.  Ids outside the
-    vocabulary are left out; NULL or no ids give an empty string."""
-    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
+    vocabulary are left out; NULL or no ids give an empty string.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = shared.value
-        table = {i: token for token, i in (v.ids | v.special).items()}
-        for batch in batches:
-            for at in range(0, batch.num_rows, CHUNK):
-                rows = batch.slice(at, CHUNK)
-                lists = rows.column("ids")
-                ids = lists.flatten().to_numpy(zero_copy_only=False).tolist()
-                ends = np.cumsum(lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)).tolist()
-                tokens = list(map(table.get, ids))
-                texts = [" ".join(filter(None, tokens[a:b])) for a, b in zip([0, *ends], ends, strict=False)]
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "ids", "decoded"])
-
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "ids").mapInArrow(run, f"doc_id {kind}, ids array<int>, decoded string")
+    Spark looks the strings up itself: a second Python step would double the
+    workers that each executor keeps, and each of them comes to hold an encoder.
+    """
+    strings = {i: token for token, i in (vocabulary.ids | vocabulary.special).items()}
+    table = [strings.get(i) or None for i in range(max(strings, default=-1) + 1)]
+    # As JSON, since Spark starts Python workers to convert a local list.
+    listed = F.from_json(F.lit(json.dumps(table)), "array<string>").alias("tokens")
+    tokens = saved(encoded.sparkSession.range(1).select(listed), "tokens")
+    rows = encoded.select("doc_id", "ids", tokens.scalar().alias("_tokens"))
+    texts = F.array_join(F.transform("ids", lambda i: F.get("_tokens", i)), " ")
+    return rows.select("doc_id", "ids", F.coalesce(texts, F.lit("")).alias("decoded"))

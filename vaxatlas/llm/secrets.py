@@ -29,8 +29,10 @@ class Rule:
     """A pattern for one kind of secret.
 
     Matches are leftmost and don't overlap.  A match counts if group ``group``
-    has at least ``least`` characters.  Raise ``version`` with every change, and
-    blobs are scanned again for this rule alone.
+    has at least ``least`` characters.  A pattern that asks for the length itself
+    is far cheaper, as ordinary words then don't match.  Raise ``version`` with
+    every change to what the rule finds, and blobs are scanned again for this
+    rule alone.
     """
 
     kind: str
@@ -44,18 +46,20 @@ class Rule:
         return f"{self.kind}@{self.version}"
 
 
+# A look-ahead at two letters rules out most places before the words are tried.
+
 #: Assignments to names of secrets, access keys and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", "(?i)(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 8, 2),
-    Rule("access", "AKIA[A-Z0-9]+", 16),
-    Rule("hex", "[0-9a-f]+", 32),
+    Rule("assign", "(?i)(?=[apst][aeop])(password|passwd|secret|token|api_?key)[\"']?\\x20*[:=]\\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 8, 2),
+    Rule("access", "AKIA[A-Z0-9]{12,}", 0),
+    Rule("hex", "[0-9a-f]{32,}", 0),
 )
 
 #: Private key blocks, signed web tokens and tokens with a known prefix.
 MORE_RULES = (
     Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 0),
     Rule("web_token", "eyJ[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+\\.[A-Za-z0-9_-]+", 30),
-    Rule("prefixed", "(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]+", 20),
+    Rule("prefixed", "(?=[gsx][hko])(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]+", 20),
 )
 
 
@@ -95,7 +99,7 @@ def find_spans(text: Column, rule: Rule) -> Column:
         return F.aggregate(groups, start, add_group, lambda s: F.flatten(s["groups"]))
 
     pieces = F.transform(F.array(F.split(text, rule.pattern, -1)), lambda gaps: F.when(F.size(gaps) > 1, located(gaps)).otherwise(nothing))
-    return pieces[0]
+    return F.when(text.rlike(rule.pattern), pieces[0]).otherwise(nothing)
 
 
 def scan_versions(versions: DataFrame, ledger: str, rules: Sequence[Rule] = (*BASE_RULES, *MORE_RULES)) -> DataFrame:
